@@ -62,6 +62,6 @@ def first_deliveries(flat: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(flat: DataFrame, retention_ms: int) -> Column:
+def late_arrivals(retention_ms: int) -> Column:
     """True when a row arrived more than ``retention_ms`` after its event time."""
     return (F.unix_micros("arrived_at") - F.unix_micros("ts")) > F.lit(retention_ms * 1000)

@@ -3,38 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionflow.config import SessionSettings
-from sessionflow.operators.compact import compact_sessions
-from sessionflow.operators.transactions import flatten, wins, with_event_millis
-from sessionflow.sinks.files import write_table
+from sessionflow.config import SessionSettings, new_run_dir
+from sessionflow.functions.keys import KEY, key_from_transaction, session_id
+from sessionflow.functions.money import exact
+from sessionflow.functions.times import millis_to_timestamp, utc_date
+from sessionflow.operators.compact import compact_sessions, finish_compact
+from sessionflow.operators.reports import (
+    approx_players_per_game,
+    daily_game_summary,
+    duration_percentiles,
+    gap_sweep,
+    hot_keys,
+    identity_collisions,
+    player_summary,
+)
+from sessionflow.operators.sessionize import Measure, count, largest, merge_intervals, sessionize, total
+from sessionflow.operators.transactions import (
+    first_deliveries,
+    flatten,
+    late_arrivals,
+    problem,
+    usable,
+    wins,
+    with_event_millis,
+)
+from sessionflow.sinks.files import write_partitions, write_table
 from sessionflow.sources.tables import read_table
 
-# Compact sessions written with lag and a running sum instead of slices, used to
-# check game_sessions. Runs on DuckDB over the tables registered as views.
-GAME_SESSIONS_SQL = """
-WITH tx AS (
-  SELECT TransactionKey.session_id AS sid, TransactionKey.userId AS userId,
-         TransactionKey.gameId AS gameId, amount, epoch_us(ts) // 1000 AS t
-  FROM game_transactions
-  WHERE TransactionKey.session_id IS NOT NULL AND TransactionKey.userId IS NOT NULL
-    AND TransactionKey.gameId IS NOT NULL AND ts IS NOT NULL
-    AND isfinite(amount) AND amount > 0
-), marked AS (
-  SELECT *, CASE WHEN t - lag(t) OVER w <= 70000000 THEN 0 ELSE 1 END AS is_new
-  FROM tx WINDOW w AS (PARTITION BY sid, userId, gameId ORDER BY t)
-), numbered AS (
-  SELECT *, sum(is_new) OVER (PARTITION BY sid, userId, gameId ORDER BY t
-                              ROWS UNBOUNDED PRECEDING) AS n
-  FROM marked
-)
-SELECT sid, userId, gameId, make_timestamp(min(t) * 1000) AS window_start,
-       make_timestamp(max(t) * 1000) AS window_end,
-       sid || '-' || userId || '-' || gameId AS session_id,
-       CAST(sum(CAST(amount AS DECIMAL(38, 18))) AS DOUBLE) AS total_win_amount,
-       count(*) AS total_wins
-FROM numbered GROUP BY sid, userId, gameId, n
-"""
 
 
 def winning_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +53,197 @@ def game_sessions(
     """
     sessions = compact_sessions(winning_events(spark, data_dir), settings.gap_ms)
     return write_table(sessions, output) if output else sessions
+
+
+def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten(read_table(spark, data_dir, "game_transactions"))
+
+
+def session_signed_totals(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Sessions over every usable transaction with the signed rule.
+
+    Losses and zero amounts count, so they extend and join sessions.
+    ``total_amount`` sums the magnitudes of all amounts; ``net_wins`` counts rows
+    with a positive amount minus the others, and can be negative.
+    """
+    events = with_event_millis(usable(_flat(spark, data_dir)))
+    amount = F.col("amount")
+    sessions = sessionize(
+        events, KEY, "t", settings.gap_ms,
+        [
+            total("total_amount", F.abs(exact(amount))),
+            total("net_wins", F.when(amount > 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")),
+        ],
+    )
+    return sessions.select(
+        *KEY,
+        millis_to_timestamp("start").alias("window_start"),
+        millis_to_timestamp("end").alias("window_end"),
+        session_id().alias("session_id"),
+        F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("net_wins").cast("long").alias("net_wins"),
+    )
+
+
+def deduplicated_game_sessions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Compact sessions in which a redelivered transaction counts once.
+
+    Among rows sharing a ``tx_id``, the first to arrive is kept; then the
+    game_sessions rules apply, so ``total_wins`` counts distinct transactions.
+    """
+    events = with_event_millis(wins(first_deliveries(_flat(spark, data_dir))))
+    return compact_sessions(events, settings.gap_ms)
+
+
+def transaction_validation(
+    spark: SparkSession,
+    data_dir: str,
+    clean_output: str | None = None,
+    quarantine_output: str | None = None,
+) -> DataFrame:
+    """Quarantined transactions with the first check they fail.
+
+    Clean rows pass unchanged to ``clean_output`` when given; the quarantine
+    (``tx_id, arrived_at, sid, userId, gameId, reason``) goes to
+    ``quarantine_output`` when given, and is returned.
+    """
+    landed = read_table(spark, data_dir, "game_transactions")
+    checked = landed.select("*", *key_from_transaction("TransactionKey"))
+    checked = checked.withColumn("reason", problem())
+    if clean_output:
+        write_table(checked.where(F.col("reason").isNull()).select(*landed.columns), clean_output)
+    quarantine = checked.where(F.col("reason").isNotNull()).select(
+        "tx_id", "arrived_at", *KEY, "reason"
+    )
+    return write_table(quarantine, quarantine_output) if quarantine_output else quarantine
+
+
+def session_identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed session ids that two or more different keys share."""
+    return identity_collisions(game_sessions(spark, data_dir))
+
+
+def hot_transaction_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten keys with the most rows and their share of the table."""
+    return hot_keys(_flat(spark, data_dir), top)
+
+
+def game_daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and UTC day of session start: sessions, players, win totals."""
+    return daily_game_summary(game_sessions(spark, data_dir))
+
+
+def player_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: sessions, games, win totals, first start, last end, longest session."""
+    return player_summary(game_sessions(spark, data_dir))
+
+
+def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session length per game."""
+    return duration_percentiles(game_sessions(spark, data_dir))
+
+
+def approx_distinct_players_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per game over all transactions with a full key."""
+    return approx_players_per_game(_flat(spark, data_dir))
+
+
+SWEEP_GAPS_MS = (60_000, 600_000, 3_600_000, 70_000_000, 700_000_000)
+
+
+def session_gap_sweep(spark: SparkSession, data_dir: str, gaps: tuple[int, ...] = SWEEP_GAPS_MS) -> DataFrame:
+    """Session counts under several inactivity gaps, to help choose the gap."""
+    return gap_sweep(winning_events(spark, data_dir), gaps)
+
+
+def custom_session_aggregate(
+    spark: SparkSession,
+    data_dir: str,
+    measures: list[Measure] | None = None,
+    settings: SessionSettings = SessionSettings(),
+) -> DataFrame:
+    """Sessions of wins with caller-supplied totals in place of the built-in ones.
+
+    Each ``Measure`` gives a fold over a session's events and the merge that
+    combines partial results. The default reports the largest win, the number of
+    wins of 100 or more, and the exact sum of squared amounts.
+    """
+    amount = F.col("amount")
+    measures = measures or [
+        largest("largest_win", amount),
+        count("big_wins", amount >= 100),
+        total("sum_of_squares", exact(amount) * exact(amount)),
+    ]
+    sessions = sessionize(winning_events(spark, data_dir), KEY, "t", settings.gap_ms, measures)
+    return sessions.select(
+        *KEY,
+        millis_to_timestamp("start").alias("window_start"),
+        millis_to_timestamp("end").alias("window_end"),
+        session_id().alias("session_id"),
+        *[F.col(m.name) for m in measures],
+    )
+
+
+def late_transactions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Wins that arrived more than the retention after their event time.
+
+    A streaming sessionization drops these; ``lateness_ms`` is arrival minus event
+    time in whole milliseconds, rounded down.
+    """
+    late = wins(_flat(spark, data_dir)).where(late_arrivals(settings.retention_ms))
+    lateness = F.call_function(
+        "div", F.unix_micros("arrived_at") - F.unix_micros("ts"), F.lit(1000).cast("long")
+    )
+    return late.select("tx_id", *KEY, "amount", "ts", "arrived_at", lateness.alias("lateness_ms"))
+
+
+def _day_sessions(events: DataFrame, gap_ms: int) -> DataFrame:
+    with_day = events.withColumn("day", utc_date(millis_to_timestamp("t")))
+    return sessionize(
+        with_day, [*KEY, "day"], "t", gap_ms,
+        [total("total_win_amount", exact(F.col("amount"))), count("total_wins")],
+    )
+
+
+def backfill_days(
+    spark: SparkSession,
+    data_dir: str,
+    day_table: str,
+    days: list[str] | None = None,
+    settings: SessionSettings = SessionSettings(),
+) -> None:
+    """Sessionize each UTC day of event time on its own into ``day_table``.
+
+    With ``days``, only those days are recomputed and their partitions replaced,
+    so re-running one day leaves the table as it was.
+    """
+    events = winning_events(spark, data_dir)
+    if days:
+        events = events.where(utc_date(millis_to_timestamp("t")).isin([F.lit(d).cast("date") for d in days]))
+    write_partitions(_day_sessions(events, settings.gap_ms), day_table, ["day"])
+
+
+def stitch_days(day_sessions: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Join day sessions of a key whose silence across a day border is within the gap."""
+    stitched = merge_intervals(
+        day_sessions, KEY, "start", "end", settings.gap_ms,
+        [total("total_win_amount", F.col("total_win_amount")), total("total_wins", F.col("total_wins"))],
+    )
+    return finish_compact(stitched)
+
+
+def sliced_backfill_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: SessionSettings = SessionSettings(),
+) -> DataFrame:
+    """Backfill compact sessions one UTC day at a time, then stitch across days.
+
+    Day sessions are written to ``work_dir/day_sessions`` (by default a new folder
+    under the shared checkpoint folder); the result equals game_sessions.
+    """
+    work_dir = work_dir or new_run_dir(spark, "sliced-backfill")
+    day_table = f"{work_dir}/day_sessions"
+    backfill_days(spark, data_dir, day_table, settings=settings)
+    return stitch_days(spark.read.parquet(day_table), settings)

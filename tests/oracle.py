@@ -33,7 +33,7 @@ def _norm(value):
             stamp = stamp.tz_convert("UTC").tz_localize(None)
         return stamp.value // 1000
     if isinstance(value, datetime.date):
-        return value.isoformat()
+        return pd.Timestamp(value).value // 1000
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if isinstance(value, np.integer):

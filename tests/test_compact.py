@@ -8,7 +8,8 @@ from pyspark.sql import Row
 
 from sessionflow.operators.compact import compact_sessions
 from sessionflow.operators.transactions import flatten, wins, with_event_millis
-from sessionflow.plans.compact import GAME_SESSIONS_SQL, game_sessions
+from sessionflow.plans.compact import game_sessions
+from sessionflow.plans.compact_sql import GAME_SESSIONS_SQL
 from tests.oracle import assert_same_rows
 
 GAP_S = 10
