@@ -133,3 +133,33 @@ def gap_sweep(events: DataFrame, gaps: Sequence[int], time: str = "t") -> DataFr
         "_g.gap_ms", "_g.sessions", "_g.single_event_sessions",
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
     )
+
+
+def reconcile(batch: DataFrame, stream: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Sessions present in only one of two compact session tables, marked by side.
+
+    Rows match when every column is equal, ``total_win_amount`` within
+    ``rel_tol`` relative. A full outer join on the session identity finds them;
+    a row whose partner differs appears once on each side.
+    """
+    identity = [*KEY, "window_start"]
+    values = ["window_end", "session_id", "total_win_amount", "total_wins"]
+    b = batch.select(*identity, *[F.col(c).alias(f"b_{c}") for c in values], F.lit(True).alias("_b"))
+    s = stream.select(*identity, *[F.col(c).alias(f"s_{c}") for c in values], F.lit(True).alias("_s"))
+    joined = b.join(s, identity, "full_outer")
+    amount_close = F.abs(F.col("b_total_win_amount") - F.col("s_total_win_amount")) <= F.lit(rel_tol) * F.greatest(
+        F.abs("b_total_win_amount"), F.abs("s_total_win_amount"))
+    same = (
+        F.col("_b").isNotNull() & F.col("_s").isNotNull()
+        & F.col("b_window_end").eqNullSafe(F.col("s_window_end"))
+        & F.col("b_session_id").eqNullSafe(F.col("s_session_id"))
+        & F.col("b_total_wins").eqNullSafe(F.col("s_total_wins"))
+        & amount_close
+    )
+    differing = joined.where(~same)
+    sides = []
+    for side, prefix, flag in (("batch_only", "b_", "_b"), ("stream_only", "s_", "_s")):
+        sides.append(differing.where(F.col(flag).isNotNull()).select(
+            F.lit(side).alias("side"), *identity, *[F.col(prefix + c).alias(c) for c in values]
+        ))
+    return sides[0].unionByName(sides[1]).select("side", *KEY, "window_start", *values)

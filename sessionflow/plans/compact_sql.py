@@ -39,8 +39,9 @@ WHERE TransactionKey.session_id IS NOT NULL AND TransactionKey.userId IS NOT NUL
 """
 
 
-def _sessions_of(rows_sql: str, gap_ms: int = 70_000_000) -> str:
-    """Compact sessions of a query giving sid, userId, gameId, amount, t."""
+def _sessions_of(rows_sql: str, gap_ms: int = 70_000_000, distinct_tx: bool = False) -> str:
+    """Compact sessions of a query giving sid, userId, gameId, amount, t (and tx_id)."""
+    extra = ", count(DISTINCT tx_id) AS distinct_tx" if distinct_tx else ""
     return f"""
     WITH tx AS ({rows_sql}),
     marked AS (
@@ -55,7 +56,7 @@ def _sessions_of(rows_sql: str, gap_ms: int = 70_000_000) -> str:
            make_timestamp(max(t) * 1000) AS window_end,
            sid || '-' || userId || '-' || gameId AS session_id,
            CAST(sum(CAST(amount AS DECIMAL(38, 18))) AS DOUBLE) AS total_win_amount,
-           count(*) AS total_wins, count(DISTINCT tx_id) AS distinct_tx
+           count(*) AS total_wins{extra}
     FROM numbered GROUP BY sid, userId, gameId, n
     """
 
@@ -89,7 +90,7 @@ DEDUPLICATED_GAME_SESSIONS_SQL = """
 WITH first AS (
   SELECT * FROM game_transactions
   QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY arrived_at) = 1
-), s AS (""" + _sessions_of(_WINS.replace("FROM game_transactions", "FROM first")) + """)
+), s AS (""" + _sessions_of(_WINS.replace("FROM game_transactions", "FROM first"), distinct_tx=True) + """)
 SELECT sid, userId, gameId, window_start, window_end, session_id, total_win_amount,
        distinct_tx AS total_wins
 FROM s
@@ -170,3 +171,7 @@ WHERE TransactionKey.session_id IS NOT NULL AND TransactionKey.userId IS NOT NUL
   AND TransactionKey.gameId IS NOT NULL AND ts IS NOT NULL AND isfinite(amount) AND amount > 0
   AND epoch_us(arrived_at) - epoch_us(ts) > 700000000000
 """
+
+# Sessions a retention-limited stream ends with: wins arriving more than the
+# retention after their event time never take part.
+GAME_SESSIONS_STREAM_SQL = _sessions_of(_WINS + "  AND epoch_us(arrived_at) - epoch_us(ts) <= 700000000000\n")
