@@ -14,10 +14,11 @@ from sessionflow.operators.ledger import finish_full
 from sessionflow.operators.sessionize import largest, merge_intervals, total
 
 
-def usable_pieces(pieces: DataFrame) -> DataFrame:
+def usable_pieces(pieces: DataFrame, keep: str = "any") -> DataFrame:
     """Pieces with a full key and parseable bounds, once per ``partial_id``.
 
-    Adds ``start_ns`` and ``end_ns``. A resent piece repeats its ``partial_id``.
+    Adds ``start_ns`` and ``end_ns``. A resent piece repeats its ``partial_id``;
+    with ``keep="first_batch"`` the copy from the lowest ``batch_id`` is kept.
     """
     timed = pieces.withColumn("start_ns", local_date_time_nanos("started")).withColumn(
         "end_ns", local_date_time_nanos("ended")
@@ -26,6 +27,11 @@ def usable_pieces(pieces: DataFrame) -> DataFrame:
         F.col("sid").isNotNull() & F.col("userId").isNotNull() & F.col("gameId").isNotNull()
         & F.col("start_ns").isNotNull() & F.col("end_ns").isNotNull()
     )
+    if keep == "first_batch":
+        cols = [c for c in ok.columns if c != "partial_id"]
+        first = F.min_by(F.struct(*cols), "batch_id")
+        return ok.groupBy("partial_id").agg(first.alias("_p")).select(
+            "partial_id", *[F.col("_p").getField(c).alias(c) for c in cols])
     return ok.dropDuplicates(["partial_id"])
 
 

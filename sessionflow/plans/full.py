@@ -75,29 +75,22 @@ _STORE_SCHEMA = (
 )
 
 
-def apply_piece_batch(stored: DataFrame, seen: DataFrame, batch: DataFrame, gap_ms: int) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of usable pieces into the stored sessions.
+def apply_piece_batch(stored: DataFrame, batch: DataFrame, gap_ms: int) -> DataFrame:
+    """The stored sessions after merging one batch of pieces into them.
 
     ``stored`` holds ``sid, userId, gameId, start_ns, end_ns`` and the exact
-    totals; ``seen`` the ``partial_id`` of every piece applied so far. Pieces
-    already seen are skipped, so applying a batch twice changes nothing. Only
-    keys that the batch touches are re-merged; a new piece may join two stored
-    sessions, which are then retired in favour of the merged one.
+    totals. A new piece may join two stored sessions, which the merge then
+    replaces by one.
     """
-    fresh = batch.join(seen, "partial_id", "left_anti")
-    touched = fresh.select(*KEY).distinct()
-    affected = stored.join(touched, KEY, "left_semi")
-    untouched = stored.join(touched, KEY, "left_anti")
-    merged = merge_intervals(
-        affected.unionByName(_single_piece_totals(fresh)),
+    return merge_intervals(
+        stored.unionByName(_single_piece_totals(batch)),
         KEY, "start_ns", "end_ns", gap_ms * NANOS_PER_MILLI,
         [total(name, F.col(name)) for name in _STORE_MEASURES],
     )
-    return untouched.unionByName(merged), seen.unionByName(fresh.select("partial_id"))
 
 
 def _single_piece_totals(fresh: DataFrame) -> DataFrame:
-    """Each fresh piece as a stored row of its own, so both union by name."""
+    """Each piece as a stored row of its own, so both union by name."""
     return fresh.select(
         *KEY, "start_ns", "end_ns",
         pieces.exact_winning(F.col("total_winning_amount")).alias("win"),
@@ -107,6 +100,30 @@ def _single_piece_totals(fresh: DataFrame) -> DataFrame:
     )
 
 
+def stage_pieces(spark: SparkSession, data_dir: str, staged: str) -> list[int]:
+    """Write usable pieces partitioned by the batch that first delivered them; returns the batch ids.
+
+    A piece resent in a later batch belongs to its first batch only.
+    """
+    usable = pieces.usable_pieces(read_table(spark, data_dir, "partial_sessions"), keep="first_batch")
+    usable.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+    ids = spark.read.parquet(staged).select("batch_id").distinct().orderBy("batch_id").collect()
+    return [r.batch_id for r in ids]
+
+
+def apply_batch(spark: SparkSession, store_dir: str, staged: str, batch_id: int, previous: int | None,
+                settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Write store version ``batch_id`` from version ``previous`` and the batch's pieces.
+
+    The version is derived only from its inputs and overwritten, so applying a
+    batch twice leaves the same store.
+    """
+    stored = (spark.read.parquet(f"{store_dir}/v={previous}") if previous is not None
+              else spark.createDataFrame([], _STORE_SCHEMA))
+    batch = spark.read.parquet(staged).where(F.col("batch_id") == batch_id)
+    return write_table(apply_piece_batch(stored, batch, settings.gap_ms), f"{store_dir}/v={batch_id}")
+
+
 def incremental_session_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -115,20 +132,18 @@ def incremental_session_upsert(
 ) -> DataFrame:
     """Fold partial sessions into a stored session table one ``batch_id`` at a time.
 
-    After each batch the store and the set of applied ``partial_id`` are written
-    as new versions under ``store_dir`` (by default a new folder under the shared
-    checkpoint folder); the written tables also cut the lineage between batches.
-    Returns the final store as full sessions, with the duration as the span.
+    After each batch, a new version of the store is written under ``store_dir``
+    (by default a new folder under the shared checkpoint folder); the written
+    versions also cut the lineage between batches. Returns the final store as
+    full sessions, with the duration as the span.
     """
     store_dir = store_dir or new_run_dir(spark, "session-store")
-    usable = pieces.usable_pieces(read_table(spark, data_dir, "partial_sessions"))
-    batch_ids = [r.batch_id for r in usable.select("batch_id").distinct().orderBy("batch_id").collect()]
+    staged = f"{store_dir}/pieces"
+    previous = None
     stored = spark.createDataFrame([], _STORE_SCHEMA)
-    seen = spark.createDataFrame([], "partial_id long")
-    for batch_id in batch_ids:
-        stored, seen = apply_piece_batch(stored, seen, usable.where(F.col("batch_id") == batch_id), settings.gap_ms)
-        stored = write_table(stored, f"{store_dir}/sessions/v{batch_id:08d}")
-        seen = write_table(seen, f"{store_dir}/applied/v{batch_id:08d}")
+    for batch_id in stage_pieces(spark, data_dir, staged):
+        stored = apply_batch(spark, store_dir, staged, batch_id, previous, settings)
+        previous = batch_id
     return stored_as_full(stored)
 
 

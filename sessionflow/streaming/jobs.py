@@ -29,11 +29,18 @@ FULL_MEASURES = [("win", "sum"), ("wager", "sum"), ("wins", "sum"), ("wagers", "
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session chose a store."""
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session chose a store.
+
+    Changelog checkpointing uploads only each batch's changes instead of a full
+    snapshot, which keeps per-batch commits short as state grows.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) in (None, ""):
+        spark.conf.set(changelog, "true")
 
 
 def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool) -> DataFrame:
