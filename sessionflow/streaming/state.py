@@ -8,7 +8,8 @@ micro-batch emits:
 - ``upsert`` for each session that is new or changed,
 - ``delete`` for each session start that a merge retracted (an out-of-order
   event that extends a session backwards or bridges two of them),
-- ``close`` for sessions evicted once no accepted event can reach them again.
+- ``close`` for sessions evicted once no accepted event can reach them again,
+  either when the key's timeout fires or when a busy key gets new events.
 
 The output of one batch is applied as a unit by the sink; replaying a batch
 from the checkpoint yields the same rows.
@@ -109,9 +110,18 @@ def sessionize_changes(
         changes = [("upsert", *s) for s in new if before.get(s[0]) != s]
         kept = {s[0] for s in new}
         changes += [("delete", *s) for start, s in before.items() if start not in kept]
-        state.update((json.dumps([[_to_json(v) for v in s] for s in new]),))
         if close_after is not None:
-            state.setTimeoutTimestamp(int(max(s[1] for s in new)) + int(close_after))
+            # A busy key never times out, so its finished sessions are closed here.
+            watermark = state.getCurrentWatermarkMs()
+            done = [s for s in new if s[1] + close_after < watermark]
+            changes += [("close", *s) for s in done]
+            new = [s for s in new if s[1] + close_after >= watermark]
+        if new:
+            state.update((json.dumps([[_to_json(v) for v in s] for s in new]),))
+            if close_after is not None:
+                state.setTimeoutTimestamp(int(max(s[1] for s in new)) + int(close_after))
+        else:
+            state.remove()
         if changes:
             yield emit(key, changes)
 
