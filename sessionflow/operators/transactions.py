@@ -51,13 +51,21 @@ def with_event_millis(flat: DataFrame, ts: str = "ts", out: str = "t") -> DataFr
 def first_deliveries(flat: DataFrame) -> DataFrame:
     """One row per ``tx_id``: the delivery that arrived first.
 
+    Copies that arrived at the same moment should be identical; when they are
+    not, the most complete one wins (event time, amount and key present), then
+    the smallest values, so the choice does not depend on row order.
     ``min_by`` combines map-side, so a redelivery storm of one id is reduced
     before the shuffle on ``tx_id``.
     """
     cols = [c for c in flat.columns if c != "tx_id"]
+    key_missing = F.col("sid").isNull() | F.col("userId").isNull() | F.col("gameId").isNull()
+    preference = F.struct(
+        "arrived_at", F.col("ts").isNull(), F.col("amount").isNull(), key_missing,
+        "ts", "amount", "sid", "userId", "gameId",
+    )
     return (
         flat.groupBy("tx_id")
-        .agg(F.min_by(F.struct(*cols), "arrived_at").alias("_first"))
+        .agg(F.min_by(F.struct(*cols), preference).alias("_first"))
         .select("tx_id", *[F.col("_first").getField(c).alias(c) for c in cols])
     )
 

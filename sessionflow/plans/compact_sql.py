@@ -89,7 +89,10 @@ FROM numbered GROUP BY sid, userId, gameId, n
 DEDUPLICATED_GAME_SESSIONS_SQL = """
 WITH first AS (
   SELECT * FROM game_transactions
-  QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY arrived_at) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY tx_id ORDER BY arrived_at, ts IS NULL, amount IS NULL,
+      TransactionKey.session_id IS NULL OR TransactionKey.userId IS NULL OR TransactionKey.gameId IS NULL,
+      ts, amount, TransactionKey.session_id, TransactionKey.userId, TransactionKey.gameId) = 1
 ), s AS (""" + _sessions_of(_WINS.replace("FROM game_transactions", "FROM first"), distinct_tx=True) + """)
 SELECT sid, userId, gameId, window_start, window_end, session_id, total_win_amount,
        distinct_tx AS total_wins
