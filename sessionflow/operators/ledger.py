@@ -23,13 +23,16 @@ FULL_COLUMNS = [
 ]
 
 
-def problem() -> Column:
-    """Why a ledger row cannot be used, or null. Checks in order: key, date, date form, balances."""
+def problem(event_ns: str = "event_ns") -> Column:
+    """Why a ledger row cannot be used, or null. Checks in order: key, date, date form, balances.
+
+    ``event_ns`` names the column holding the parsed date (null when invalid).
+    """
     key_missing = F.col("session").isNull() | F.col("userId").isNull() | F.col("gameId").isNull()
     return (
         F.when(key_missing, F.lit("missing_key"))
         .when(F.col("date").isNull(), F.lit("missing_date"))
-        .when(local_date_time_nanos("date").isNull(), F.lit("bad_date"))
+        .when(F.col(event_ns).isNull(), F.lit("bad_date"))
         .when(F.col("balanceBefore").isNull() | F.col("balanceAfter").isNull(), F.lit("missing_balance"))
     )
 
