@@ -46,34 +46,14 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
 
 
-def _days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date, in integer arithmetic."""
-    y = year - F.when(month <= 2, 1).otherwise(0)
-    era = _floor_div_long(y, 400)
-    yoe = y - era * 400
-    mp = F.when(month > 2, month - 3).otherwise(month + 9)
-    doy = F.call_function("div", (mp * 153 + 2).cast("long"), F.lit(5).cast("long")) + day - 1
-    doe = yoe * 365 + F.call_function("div", yoe, F.lit(4).cast("long")) - F.call_function(
-        "div", yoe, F.lit(100).cast("long")) + doy
-    return era * 146_097 + doe - 719_468
-
-
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
 def local_date_time_nanos(text: Column | str) -> Column:
     """Epoch nanoseconds of a zoneless local date-time read as UTC, or null.
 
     The text must be exactly ``yyyy-MM-ddTHH:mm``, optionally ``:ss``, optionally
     ``.`` and 1 to 9 digits, on a real calendar date and time of day. Anything
     around it (spaces, ``Z``, an offset) or a bare date gives null. One regular
-    expression checks the form; the fields sit at fixed positions after that.
+    expression checks the form, Spark's strict date parser checks the calendar
+    date, and the time fields sit at fixed positions.
     """
     t = _c(text)
     matched = t.rlike(LOCAL_DATE_TIME)
@@ -82,21 +62,13 @@ def local_date_time_nanos(text: Column | str) -> Column:
         # try_cast: text that does not match must not raise under ANSI mode.
         return F.substring(t, pos, size).try_cast("long")
 
-    year, month, day, hour, minute = field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2)
-    has_seconds = F.length(t) >= 19
-    second = F.when(has_seconds, field(18, 2)).otherwise(F.lit(0).cast("long"))
+    epoch_day = F.unix_date(F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")).cast("long")
+    hour, minute = field(12, 2), field(15, 2)
+    second = F.when(F.length(t) >= 19, field(18, 2)).otherwise(F.lit(0).cast("long"))
     fraction = F.when(F.length(t) > 20, F.rpad(F.substring(t, 21, 9), 9, "0").try_cast("long")).otherwise(
         F.lit(0).cast("long"))
-    valid = (
-        matched
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= _days_in_month(year, month))
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    seconds = _days_from_civil(year, month, day) * 86_400 + hour * 3_600 + minute * 60 + second
+    valid = matched & epoch_day.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59)
+    seconds = epoch_day * 86_400 + hour * 3_600 + minute * 60 + second
     return F.when(valid, seconds * F.lit(NANOS_PER_SECOND) + fraction)
 
 
