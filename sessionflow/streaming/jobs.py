@@ -58,13 +58,15 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
         *KEY, "t", F.col("ts").alias("event_ts"),
         exact("amount").alias("total_win_amount"), F.lit(1).cast("long").alias("total_wins"),
     )
-    close_after = None
+    close_after = watermark = None
     if retention:
-        delay = settings.retention_ms + settings.gap_ms
-        events = events.withWatermark("event_ts", f"{delay} milliseconds")
+        watermark = ("event_ts", f"{settings.retention_ms + settings.gap_ms} milliseconds")
         close_after = settings.gap_ms
+    else:
+        events = events.drop("event_ts")
     return sessionize_changes(
-        events, KEY, "t", settings.gap_ms, COMPACT_MEASURES, exact=["total_win_amount"], close_after=close_after
+        events, KEY, "t", settings.gap_ms, COMPACT_MEASURES, exact=["total_win_amount"],
+        close_after=close_after, watermark=watermark,
     )
 
 

@@ -38,6 +38,37 @@ def _from_json(value, exact: bool):
     return Decimal(value) if exact and value is not None else value
 
 
+def _slice_partials(keys: Sequence[str], time: str, gap: int, measures: Sequence[tuple[str, str]],
+                    exact: set[str], carry: Sequence[str]):
+    """mapInPandas step: one row per (key, gap-wide time slice) of each Arrow batch.
+
+    Events in one slice are less than a gap apart, so they always share a
+    session and can be folded before the shuffle. ``carry`` columns keep their
+    largest value (the event time the watermark reads).
+    """
+    names = [n for n, _ in measures]
+    agg = {"start": (time, "min"), "end": (time, "max")}
+    for n, kind in measures:
+        agg[n] = (n, kind)
+    for c in carry:
+        agg[c] = (c, "max")
+
+    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if frame.empty:
+                continue
+            for n in names:
+                if n in exact:
+                    frame[n] = [None if v is None else Decimal(str(v)) for v in frame[n]]
+            frame["_slice"] = frame[time] // gap
+            out = frame.groupby([*keys, "_slice"], sort=False, dropna=False).agg(**agg).reset_index()
+            for n in names:
+                out[n] = [None if v is None else str(v) for v in out[n]]
+            yield out[[*keys, "start", "end", *names, *carry]]
+
+    return fold
+
+
 def sessionize_changes(
     events: DataFrame,
     keys: Sequence[str],
@@ -46,15 +77,19 @@ def sessionize_changes(
     measures: Sequence[tuple[str, str]],
     exact: Sequence[str] = (),
     close_after: int | None = None,
+    watermark: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Changelog of the sessions of a streaming (or batch) DataFrame of events.
 
     ``time`` is a long in the unit of ``gap``; each measure ``(name, kind)`` with
-    ``kind`` in sum/min/max folds the input column ``name``. Columns listed in
+    ``kind`` in sum/min/max folds the input column ``name``. Before the shuffle,
+    each input partition folds its events per key and gap-wide slice, so a hot
+    key sends one row per slice and partition rather than all of its events. Columns listed in
     ``exact`` arrive as decimals and are folded exactly. With ``close_after``
     (same unit as ``time``, which must then be epoch ms), a key's sessions are
     closed and evicted once the watermark passes their end plus ``close_after``;
-    the input must carry a watermark. Output: keys, ``op``, ``start``, ``end``
+    ``watermark`` = (timestamp column, delay) then defines it, on the latest
+    event time of each pre-aggregated slice. Output: keys, ``op``, ``start``, ``end``
     and each measure as text, to be cast by the caller.
     """
     names = [n for n, _ in measures]
@@ -63,14 +98,12 @@ def sessionize_changes(
     out_schema = ", ".join(
         [f"{k} string" for k in keys] + ["op string", "start long", "end long"] + [f"{n} string" for n in names]
     )
+    columns = [*keys, "op", "start", "end", *names]
 
     def emit(key: tuple, rows: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=["op", "start", "end", *names])
-        for i, k in enumerate(keys):
-            frame.insert(i, k, key[i])
-        for n in names:
-            frame[n] = [None if v is None else str(v) for v in frame[n]]
-        return frame
+        data = [(*key, op, start, end, *[None if v is None else str(v) for v in values])
+                for op, start, end, *values in rows]
+        return pd.DataFrame(data, columns=columns)
 
     def load(state: GroupState) -> list[tuple]:
         if not state.exists:
@@ -86,14 +119,14 @@ def sessionize_changes(
                 yield emit(key, [("close", *s) for s in old])
             return
         old = load(state)
-        events = pd.concat(list(batches), ignore_index=True)
-        starts = np.concatenate([np.array([s[0] for s in old], dtype=np.int64), events[time].to_numpy(np.int64)])
-        ends = np.concatenate([np.array([s[1] for s in old], dtype=np.int64), events[time].to_numpy(np.int64)])
+        frames = list(batches)
+        events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        starts = np.concatenate([np.array([s[0] for s in old], dtype=np.int64), events["start"].to_numpy(np.int64)])
+        ends = np.concatenate([np.array([s[1] for s in old], dtype=np.int64), events["end"].to_numpy(np.int64)])
         cols = {}
         for i, n in enumerate(names):
             stored = [s[2 + i] for s in old]
-            fresh = [Decimal(str(v)) if n in exact and v is not None and not isinstance(v, Decimal) else v
-                     for v in events[n].tolist()]
+            fresh = [None if v is None else (Decimal(v) if n in exact else int(v)) for v in events[n].tolist()]
             cols[n] = np.array(stored + fresh, dtype=object)
         order = np.argsort(starts, kind="stable")
         starts, ends = starts[order], ends[order]
@@ -126,7 +159,15 @@ def sessionize_changes(
             yield emit(key, changes)
 
     timeout = GroupStateTimeout.EventTimeTimeout if close_after is not None else GroupStateTimeout.NoTimeout
-    return events.groupBy(*keys).applyInPandasWithState(
+    carry = [c for c in events.columns if c not in (*keys, time, *names)]
+    slice_schema = ", ".join(
+        [f"{k} string" for k in keys] + ["start long", "end long"] + [f"{n} string" for n in names]
+        + [f"{c} {events.schema[c].dataType.simpleString()}" for c in carry]
+    )
+    partials = events.mapInPandas(_slice_partials(keys, time, gap, measures, exact, carry), slice_schema)
+    if watermark is not None:
+        partials = partials.withWatermark(*watermark)
+    return partials.groupBy(*keys).applyInPandasWithState(
         step, out_schema, "sessions string", "append", timeout
     )
 
