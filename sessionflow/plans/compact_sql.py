@@ -1,4 +1,4 @@
-"""Reference SQL for the compact-model jobs, for DuckDB over the tables as views.
+"""Independent SQL for the compact-model jobs, for DuckDB over the tables as views.
 
 Sessions here are found with ``lag`` and a running sum over each key's events,
 independently of the slice-based operator, so the two check each other.

@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger, partial-session and changelog jobs, for DuckDB."""
+"""Independent SQL for the ledger, partial-session and changelog jobs, for DuckDB."""
 
 # A zoneless local date-time: yyyy-MM-ddTHH:mm, optional :ss, optional 1 to 9 digits.
 _DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"

@@ -82,5 +82,5 @@ def test_long_chain_across_many_slices_is_one_session(spark):
     assert row.total_wins == 40
 
 
-def test_game_sessions_matches_reference_sql(spark, medium_dir):
+def test_game_sessions_matches_independent_sql(spark, medium_dir):
     assert_same_rows(game_sessions(spark, medium_dir), GAME_SESSIONS_SQL, medium_dir)

@@ -1,4 +1,4 @@
-"""Ledger, partial-session and changelog jobs against their reference SQL."""
+"""Ledger, partial-session and changelog jobs against their independent SQL."""
 
 from __future__ import annotations
 
@@ -19,5 +19,5 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_job_matches_reference_sql(spark, medium_dir, job, sql):
+def test_job_matches_independent_sql(spark, medium_dir, job, sql):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)

@@ -6,6 +6,7 @@ import pytest
 
 from sessionflow.sources.json_lines import parse_line, parse_lines
 
+# All lines below are made up for the test, including the deliberately broken ones.
 GOOD = '{"TransactionKey":{"session_id":"s","userId":"007","gameId":"g"},"amount":1.5,"ts":"2025-03-04T10:11:12.345Z"}'
 
 

@@ -58,6 +58,7 @@ def test_decoder_rejects_leftover_and_truncated_bodies():
 
 
 def test_topic_checks_in_order(spark):
+    # Frames made up for the test, several deliberately corrupted.
     def framed(schema_id, body):
         return b"\x00" + schema_id.to_bytes(4, "big") + body
 
