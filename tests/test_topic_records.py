@@ -83,6 +83,7 @@ def test_topic_checks_in_order(spark):
     assert reasons == ["null_value", "short_frame", "bad_magic", "unknown_schema", "bad_payload",
                        "bad_payload", "non_finite_amount", None, None]
     assert out[3].schema_id == 9 and out[2].schema_id is None
+    assert out[6].amount == float("inf")
     assert (out[8].sid, out[8].userId, out[8].gameId, out[8].amount, out[8].schema_id) == ("abc", "u", "g", 2.5, 2)
 
 
@@ -95,3 +96,31 @@ def test_encoded_sessions_decode_back(spark):
     reader = compile_reader(json.loads(SESSION))
     decoded = [read_exactly_one(reader, bytes(r.v)[5:]) for r in encoded.collect()]
     assert [tuple(d.values()) for d in decoded] == [tuple(r) for r in sessions.collect()]
+
+
+def test_accepted_records_reencode_to_their_bytes(spark, medium_dir):
+    """Exact round trip on the topic table: decoded fields, encoded again, give the original body."""
+    from sessionflow.plans.ingest import avro_topic_ingest
+    from sessionflow.sources.tables import read_table
+
+    registry = read_table(spark, medium_dir, "schema_registry")
+    schemas = {r.schema_id: r.schema for r in registry.collect()}
+    decoded = avro_topic_ingest(spark, medium_dir).where("reject_reason IS NULL")
+    messages = read_table(spark, medium_dir, "transaction_messages")
+    joined = decoded.join(messages.select("topic", "partition", "offset", "value"), ["topic", "partition", "offset"])
+    key = F.struct(F.col("sid").alias("session_id"), F.col("userId").alias("userId"), F.col("gameId").alias("gameId"))
+    fields = {"TransactionKey": key, "amount": F.col("amount")}
+    tx = json.loads(schemas[1])
+    key_schema = json.dumps(tx["fields"][0]["type"])
+    body = F.concat(
+        encode_record(key_schema, {"session_id": F.col("sid"), "userId": F.col("userId"), "gameId": F.col("gameId")}),
+        encode_record(json.dumps({"type": "record", "name": "A", "fields": [tx["fields"][1]]}), fields),
+    )
+    again = joined.select(F.col("schema_id"), frame(1, body).alias("mine"), F.col("value"))
+    rows = again.collect()
+    assert len(rows) > 1000
+    for r in rows:
+        if r.schema_id == 1:
+            assert bytes(r.mine) == bytes(r.value)
+        else:
+            assert bytes(r.mine)[5:] == bytes(r.value)[5:len(bytes(r.mine))]
