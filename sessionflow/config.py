@@ -46,13 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``. When the session has none (a local
     run), a fresh temporary folder is created and set as the checkpoint dir.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="sessionflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -98,12 +98,16 @@ def sessionize_changes(
     out_schema = ", ".join(
         [f"{k} string" for k in keys] + ["op string", "start long", "end long"] + [f"{n} string" for n in names]
     )
-    columns = [*keys, "op", "start", "end", *names]
 
     def emit(key: tuple, rows: list[tuple]) -> pd.DataFrame:
-        data = [(*key, op, start, end, *[None if v is None else str(v) for v in values])
-                for op, start, end, *values in rows]
-        return pd.DataFrame(data, columns=columns)
+        n = len(rows)
+        data = {k: np.full(n, key[i], dtype=object) for i, k in enumerate(keys)}
+        data["op"] = np.array([r[0] for r in rows], dtype=object)
+        data["start"] = np.array([r[1] for r in rows], dtype=np.int64)
+        data["end"] = np.array([r[2] for r in rows], dtype=np.int64)
+        for i, name in enumerate(names):
+            data[name] = np.array([None if r[3 + i] is None else str(r[3 + i]) for r in rows], dtype=object)
+        return pd.DataFrame(data, copy=False)
 
     def load(state: GroupState) -> list[tuple]:
         if not state.exists:
