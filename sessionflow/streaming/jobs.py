@@ -10,6 +10,8 @@ new checkpoint replays the whole input.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +45,26 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(changelog, "true")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions while starting a stateful query.
+
+    Spark fixes a stateful query's partition count when its checkpoint is
+    created, from ``spark.sql.shuffle.partitions``; restarts keep it. Size it to
+    the cluster's cores and the state's size rather than to batch jobs' needs.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool) -> DataFrame:
     """Changelog of compact sessions from flattened transactions (stream or batch).
 
@@ -178,6 +200,7 @@ def run_compact_session_stream(
     settings: SessionSettings = SessionSettings(),
     retention: bool = True,
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Sessionize the transaction files under ``source_dir`` as a stream; returns the final sessions.
 
@@ -187,10 +210,11 @@ def run_compact_session_stream(
     """
     prefer_rocksdb_state(spark)
     flat = flatten(read_stream_table(spark, source_dir, "game_transactions", files_per_batch))
-    queries = [write_changelog(compact_changes(flat, settings, retention), f"{work_dir}/changelog",
-                               f"{work_dir}/checkpoint/sessions")]
-    if retention:
-        queries.append(write_late_rows(flat, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
+    with state_partitions(spark, partitions):
+        queries = [write_changelog(compact_changes(flat, settings, retention), f"{work_dir}/changelog",
+                                   f"{work_dir}/checkpoint/sessions")]
+        if retention:
+            queries.append(write_late_rows(flat, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
     for q in queries:
         q.awaitTermination()
     return final_compact_sessions(read_changelog(spark, f"{work_dir}/changelog"))
@@ -202,6 +226,7 @@ def run_full_session_stream(
     work_dir: str,
     settings: SessionSettings = SessionSettings(),
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Build full sessions from ledger files under ``source_dir`` as a stream; returns the final sessions.
 
@@ -210,8 +235,11 @@ def run_full_session_stream(
     prefer_rocksdb_state(spark)
     rows = read_stream_table(spark, source_dir, "ledger_transactions", files_per_batch)
     rejects = ledger.checked(rows).where(F.col("reason").isNotNull()).drop("event_ns")
+    with state_partitions(spark, partitions):
+        sessions = write_changelog(full_changes(rows, settings), f"{work_dir}/changelog",
+                                   f"{work_dir}/checkpoint/sessions")
     queries = [
-        write_changelog(full_changes(rows, settings), f"{work_dir}/changelog", f"{work_dir}/checkpoint/sessions"),
+        sessions,
         rejects.writeStream.format("parquet").option("path", f"{work_dir}/rejects")
         .option("checkpointLocation", f"{work_dir}/checkpoint/rejects").trigger(availableNow=True).start(),
     ]

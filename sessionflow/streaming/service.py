@@ -21,7 +21,12 @@ from sessionflow.sinks.topic import session_key
 from sessionflow.sources import topic
 from sessionflow.sources.tables import read_stream_table
 from sessionflow.streaming.ingest import land_topic
-from sessionflow.streaming.jobs import COMPACT_MEASURES, compact_changelog_rows, prefer_rocksdb_state
+from sessionflow.streaming.jobs import (
+    COMPACT_MEASURES,
+    compact_changelog_rows,
+    prefer_rocksdb_state,
+    state_partitions,
+)
 from sessionflow.streaming.state import sessionize_changes
 
 
@@ -90,6 +95,7 @@ def run_service(
     work_dir: str,
     settings: SessionSettings = SessionSettings(),
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Consume the topic files under ``source_dir``, publish session changes; returns the compacted output.
 
@@ -98,9 +104,11 @@ def run_service(
     """
     prefer_rocksdb_state(spark)
     messages = read_stream_table(spark, source_dir, "transaction_messages", files_per_batch)
+    with state_partitions(spark, partitions):
+        service = publish_changes(topic_changes(messages, registry, settings), key_schema, value_schema,
+                                  f"{work_dir}/published", f"{work_dir}/checkpoint/service")
     queries = [
-        publish_changes(topic_changes(messages, registry, settings), key_schema, value_schema,
-                        f"{work_dir}/published", f"{work_dir}/checkpoint/service"),
+        service,
         land_topic(messages, registry, f"{work_dir}/decoded", f"{work_dir}/rejects", f"{work_dir}/checkpoint/rejects"),
     ]
     for q in queries:
