@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.config import MONEY_TYPE
 from sessionflow.functions.money import exact
 from sessionflow.functions.times import NANOS_PER_MILLI, local_date_time_nanos, nanos_to_timestamp
 from sessionflow.operators.compact import COMPACT_COLUMNS

@@ -48,3 +48,18 @@ def test_lines_as_rows(spark):
     out = {r.line_no: r for r in parse_lines(lines).collect()}
     assert out[1].reject_reason is None and out[1].ts.isoformat().startswith("2025-03-04T10:11:12.345")
     assert out[2].reject_reason == "blank" and out[3].reject_reason == "blank"
+
+
+def test_text_files_stream_as_numbered_lines(spark, tmp_path):
+    from sessionflow.streaming.ingest import json_files_as_lines
+
+    src = tmp_path / "landing"
+    src.mkdir()
+    (src / "a.jsonl").write_text(GOOD + "\n\n" + "not json\n")
+    (src / "b.jsonl").write_text(GOOD.replace('"s"', '"t"') + "\n")
+    lines = json_files_as_lines(spark, str(src))
+    query = lines.writeStream.format("memory").queryName("landed_lines").trigger(availableNow=True).start()
+    query.awaitTermination()
+    rows = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in spark.table("landed_lines").collect())
+    assert rows == [("a.jsonl", 1, GOOD), ("a.jsonl", 2, ""), ("a.jsonl", 3, "not json"),
+                    ("b.jsonl", 1, GOOD.replace('"s"', '"t"'))]
