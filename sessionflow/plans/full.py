@@ -121,7 +121,8 @@ def apply_batch(spark: SparkSession, store_dir: str, staged: str, batch_id: int,
     stored = (spark.read.parquet(f"{store_dir}/v={previous}") if previous is not None
               else spark.createDataFrame([], _STORE_SCHEMA))
     batch = spark.read.parquet(staged).where(F.col("batch_id") == batch_id)
-    return write_table(apply_piece_batch(stored, batch, settings.gap_ms), f"{store_dir}/v={batch_id}")
+    return write_table(apply_piece_batch(stored, batch, settings.gap_ms), f"{store_dir}/v={batch_id}",
+                       mode="overwrite")
 
 
 def incremental_session_upsert(

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a parquet table, replacing it, and return the table read back."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a parquet table and return the table read back.
+
+    By default an existing table at ``path`` is an error rather than replaced;
+    jobs pass ``mode="overwrite"`` only for tables they own, such as their own
+    versions, so re-running a step is idempotent.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

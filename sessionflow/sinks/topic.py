@@ -59,7 +59,8 @@ def full_records(sessions: DataFrame, key_schema: tuple[int, str], value_schema:
     )
 
 
-def write_records(records: DataFrame, path: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
+def write_records(records: DataFrame, path: str | None = None, kafka_options: dict[str, str] | None = None,
+                  mode: str = "errorifexists") -> None:
     """Deliver records to a Kafka topic when ``kafka_options`` are given, else as parquet files.
 
     The files carry the columns a Kafka sink takes (``key, value, topic``), so a
@@ -68,6 +69,6 @@ def write_records(records: DataFrame, path: str | None = None, kafka_options: di
     if kafka_options:
         records.write.format("kafka").options(**kafka_options).save()
     elif path:
-        records.write.mode("overwrite").parquet(path)
+        records.write.mode(mode).parquet(path)
     else:
         raise ValueError("give a path or Kafka options")
