@@ -79,6 +79,12 @@ def parse_line(line: str | None) -> tuple:
     if micros is None:
         return ("bad_time", *_REJECT)
     sid, user, game = (p if isinstance(p, str) else json.dumps(p) for p in parts)
+    try:
+        for text_value in (sid, user, game):
+            text_value.encode("utf-8")
+    except UnicodeEncodeError:
+        # A lone surrogate escape is valid JSON syntax but not text.
+        return ("malformed", *_REJECT)
     return (None, sid, user, game, value, micros)
 
 

@@ -31,6 +31,7 @@ GOOD = '{"TransactionKey":{"session_id":"s","userId":"007","gameId":"g"},"amount
     (GOOD, None),
     ("  " + GOOD + "  ", None),
     (GOOD.replace('"s"', '"\\u00fc-x"'), None),
+    (GOOD.replace('"s"', '"\\ud800"'), "malformed"),
 ])
 def test_checks(line, reason):
     assert parse_line(line)[0] == reason
