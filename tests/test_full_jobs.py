@@ -21,3 +21,13 @@ EXACT = [
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 def test_job_matches_independent_sql(spark, medium_dir, job, sql):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)
+
+
+def test_applying_a_batch_twice_changes_nothing(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    staged = f"{store}/pieces"
+    batches = full.stage_pieces(spark, small_dir, staged)
+    full.apply_batch(spark, store, staged, batches[0], None)
+    once = sorted(map(tuple, full.apply_batch(spark, store, staged, batches[1], batches[0]).collect()))
+    again = full.apply_batch(spark, store, staged, batches[1], batches[0])
+    assert sorted(map(tuple, again.collect())) == once
