@@ -201,11 +201,12 @@ def run_compact_session_stream(
     retention: bool = True,
     files_per_batch: int | None = 1,
     partitions: int | None = None,
+    late_output: bool = True,
 ) -> DataFrame:
     """Sessionize the transaction files under ``source_dir`` as a stream; returns the final sessions.
 
-    The changelog goes to ``work_dir/changelog`` and, with ``retention``, the
-    too-late rows to ``work_dir/late``. Calling it again with the same
+    The changelog goes to ``work_dir/changelog`` and, with ``retention`` and
+    ``late_output``, the too-late rows to ``work_dir/late``. Calling it again with the same
     ``work_dir`` resumes from the checkpoint over files that arrived since.
     """
     prefer_rocksdb_state(spark)
@@ -213,8 +214,10 @@ def run_compact_session_stream(
     with state_partitions(spark, partitions):
         queries = [write_changelog(compact_changes(flat, settings, retention), f"{work_dir}/changelog",
                                    f"{work_dir}/checkpoint/sessions")]
-        if retention:
-            queries.append(write_late_rows(flat, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
+        if retention and late_output:
+            # Stateless, so its batch size does not change its rows: take whatever has landed at once.
+            landed = flatten(read_stream_table(spark, source_dir, "game_transactions"))
+            queries.append(write_late_rows(landed, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
     for q in queries:
         q.awaitTermination()
     return final_compact_sessions(read_changelog(spark, f"{work_dir}/changelog"))
