@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import exact, is_finite
 from sessionflow.functions.times import (
     NANOS_PER_MILLI,
     local_date_time_nanos,
@@ -33,7 +33,8 @@ def problem(event_ns: str = "event_ns") -> Column:
         F.when(key_missing, F.lit("missing_key"))
         .when(F.col("date").isNull(), F.lit("missing_date"))
         .when(F.col(event_ns).isNull(), F.lit("bad_date"))
-        .when(F.col("balanceBefore").isNull() | F.col("balanceAfter").isNull(), F.lit("missing_balance"))
+        # A NaN or infinite balance has no exact decimal value, so it counts as missing.
+        .when(~is_finite("balanceBefore") | ~is_finite("balanceAfter"), F.lit("missing_balance"))
     )
 
 

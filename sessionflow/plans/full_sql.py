@@ -35,7 +35,8 @@ SELECT tx_id, date, CASE
     WHEN session IS NULL OR userId IS NULL OR gameId IS NULL THEN 'missing_key'
     WHEN date IS NULL THEN 'missing_date'
     WHEN {_nanos('date')} IS NULL THEN 'bad_date'
-    WHEN balanceBefore IS NULL OR balanceAfter IS NULL THEN 'missing_balance' END AS reason
+    WHEN balanceBefore IS NULL OR balanceAfter IS NULL
+         OR NOT isfinite(balanceBefore) OR NOT isfinite(balanceAfter) THEN 'missing_balance' END AS reason
 FROM ledger_transactions WHERE reason IS NOT NULL
 """
 
@@ -55,7 +56,7 @@ WITH rows AS (
          CAST(balanceAfter AS DECIMAL(38, 18)) - CAST(balanceBefore AS DECIMAL(38, 18)) AS delta
   FROM ledger_transactions
   WHERE session IS NOT NULL AND userId IS NOT NULL AND gameId IS NOT NULL
-    AND balanceBefore IS NOT NULL AND balanceAfter IS NOT NULL
+    AND isfinite(balanceBefore) AND isfinite(balanceAfter)
 ), ok AS (SELECT * FROM rows WHERE t IS NOT NULL),
 marked AS (
   SELECT *, CASE WHEN t - lag(t) OVER w <= 70000000000000 THEN 0 ELSE 1 END AS is_new

@@ -94,3 +94,13 @@ def test_date_parsing_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (ns.n, ns.p) == (1_000_000_000, "1970-01-01T00:00:01")
+
+
+def test_non_finite_balance_is_unusable_not_fatal(spark):
+    rows = [(1, "s", 1, 1, "2025-03-01T10:00", 1.0, float("nan"), 5.0),
+            (2, "s", 1, 1, "2025-03-01T10:01", 1.0, 5.0, 6.0)]
+    df = spark.createDataFrame(rows, LEDGER)
+    reasons = sorted((r.tx_id, r.reason) for r in ledger.checked(df).collect())
+    assert reasons == [(1, "missing_balance"), (2, None)]
+    [row] = ledger.full_sessions(ledger.usable(df), 70_000_000).collect()
+    assert row.total_wins == 1
