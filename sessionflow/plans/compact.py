@@ -220,7 +220,10 @@ def backfill_days(
     events = winning_events(spark, data_dir)
     if days:
         events = events.where(utc_date(millis_to_timestamp("t")).isin([F.lit(d).cast("date") for d in days]))
-    write_partitions(_day_sessions(events, settings.gap_ms), day_table, ["day"])
+    # Range-partitioned by day first, so each task writes into one or two day
+    # folders instead of every task writing a small file into every day.
+    day_sessions = _day_sessions(events, settings.gap_ms).repartitionByRange("day", *KEY)
+    write_partitions(day_sessions, day_table, ["day"])
 
 
 def stitch_days(day_sessions: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
