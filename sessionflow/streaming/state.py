@@ -59,7 +59,7 @@ def _slice_partials(keys: Sequence[str], time: str, gap: int, measures: Sequence
                 continue
             for n in names:
                 if n in exact:
-                    frame[n] = [None if v is None else Decimal(str(v)) for v in frame[n]]
+                    frame[n] = [v if v is None or isinstance(v, Decimal) else Decimal(str(v)) for v in frame[n]]
             frame["_slice"] = frame[time] // gap
             out = frame.groupby([*keys, "_slice"], sort=False, dropna=False).agg(**agg).reset_index()
             for n in names:
