@@ -84,13 +84,16 @@ def sessionize_changes(
     ``time`` is a long in the unit of ``gap``; each measure ``(name, kind)`` with
     ``kind`` in sum/min/max folds the input column ``name``. Before the shuffle,
     each input partition folds its events per key and gap-wide slice, so a hot
-    key sends one row per slice and partition rather than all of its events. Columns listed in
-    ``exact`` arrive as decimals and are folded exactly. With ``close_after``
-    (same unit as ``time``, which must then be epoch ms), a key's sessions are
-    closed and evicted once the watermark passes their end plus ``close_after``;
-    ``watermark`` = (timestamp column, delay) then defines it, on the latest
-    event time of each pre-aggregated slice. Output: keys, ``op``, ``start``, ``end``
-    and each measure as text, to be cast by the caller.
+    key sends one row per slice and partition rather than all of its events.
+    Columns listed in ``exact`` arrive as decimals and are folded exactly.
+
+    With ``close_after`` (same unit as ``time``, which must then be epoch ms), a
+    key's sessions are closed and evicted once the watermark passes their end
+    plus ``close_after``; ``watermark`` = (timestamp column, delay) then defines
+    it, on the latest event time of each pre-aggregated slice.
+
+    Output: keys, ``op``, ``start``, ``end`` and each measure as text, to be
+    cast by the caller.
     """
     names = [n for n, _ in measures]
     kinds = dict(measures)
