@@ -2,9 +2,13 @@
 
     python -m sessionflow game_sessions /data/tables /data/out/sessions
     spark-submit --py-files sessionflow.zip sessionflow/__main__.py game_sessions /data/tables /data/out
+    python -m sessionflow stream_sessions /landing/transactions /jobs/sessions --partitions 400
     python -m sessionflow --list
 
-The output folder must not exist yet; jobs never replace data they were given.
+For batch jobs the output folder must not exist yet; jobs never replace data
+they were given. Streaming jobs (``stream_*``) read a folder of landed files and
+keep their changelog and checkpoint in the work folder; running them again
+resumes where they stopped.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from sessionflow.config import SessionSettings
-from sessionflow.plans import compact, delivery, full, ingest, publish
+from sessionflow.plans import compact, full, ingest, publish
+from sessionflow.streaming import jobs
 
 JOBS = {
     "game_sessions": compact.game_sessions,
@@ -46,6 +51,11 @@ JOBS = {
     "full_session_topic_publish": publish.full_session_topic_publish,
 }
 
+STREAM_JOBS = {
+    "stream_sessions": jobs.run_compact_session_stream,
+    "stream_full_sessions": jobs.run_full_session_stream,
+}
+
 # Jobs whose sessions depend on the inactivity gap and retention.
 WITH_SETTINGS = {
     "game_sessions", "session_signed_totals", "deduplicated_game_sessions", "late_transactions",
@@ -61,18 +71,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder to write the result to (must not exist)")
     parser.add_argument("--gap-ms", type=int, default=SessionSettings().gap_ms)
     parser.add_argument("--retention-ms", type=int, default=SessionSettings().retention_ms)
+    parser.add_argument("--partitions", type=int, default=None,
+                        help="state partitions of a new streaming checkpoint")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *STREAM_JOBS])))
         return 0
-    if not (args.job and args.data_dir and args.output) or args.job not in JOBS:
+    if not (args.job and args.data_dir and args.output) or args.job not in {**JOBS, **STREAM_JOBS}:
         parser.print_usage(sys.stderr)
         return 2
     spark = SparkSession.builder.appName(f"sessionflow-{args.job}").getOrCreate()
+    settings = SessionSettings(args.gap_ms, args.retention_ms)
+    if args.job in STREAM_JOBS:
+        sessions = STREAM_JOBS[args.job](spark, args.data_dir, args.output, settings, partitions=args.partitions)
+        print(f"{sessions.count()} sessions; changelog in {args.output}/changelog")
+        return 0
     kwargs = {}
     if args.job in WITH_SETTINGS:
-        kwargs["settings"] = SessionSettings(args.gap_ms, args.retention_ms)
+        kwargs["settings"] = settings
     JOBS[args.job](spark, args.data_dir, **kwargs).write.mode("errorifexists").parquet(args.output)
     return 0
 
