@@ -178,3 +178,22 @@ WHERE TransactionKey.session_id IS NOT NULL AND TransactionKey.userId IS NOT NUL
 # Sessions a retention-limited stream ends with: wins arriving more than the
 # retention after their event time never take part.
 GAME_SESSIONS_STREAM_SQL = _sessions_of(_WINS + "  AND epoch_us(arrived_at) - epoch_us(ts) <= 700000000000\n")
+
+# Sessions on one side only: batch (every counted row) against the retention-
+# limited stream, matching on all columns with amounts within 1e-9 relative.
+_SAME = """x.sid = y.sid AND x.userId = y.userId AND x.gameId = y.gameId
+      AND x.window_start = y.window_start AND x.window_end = y.window_end
+      AND x.session_id = y.session_id AND x.total_wins = y.total_wins
+      AND abs(x.total_win_amount - y.total_win_amount)
+          <= 1e-9 * greatest(abs(x.total_win_amount), abs(y.total_win_amount))"""
+
+STREAM_BATCH_RECONCILIATION_SQL = f"""
+WITH b AS ({GAME_SESSIONS_SQL}), s AS ({GAME_SESSIONS_STREAM_SQL})
+SELECT 'batch_only' AS side, x.sid, x.userId, x.gameId, x.window_start, x.window_end, x.session_id,
+       x.total_win_amount, x.total_wins
+FROM b x WHERE NOT EXISTS (SELECT 1 FROM s y WHERE {_SAME})
+UNION ALL
+SELECT 'stream_only' AS side, x.sid, x.userId, x.gameId, x.window_start, x.window_end, x.session_id,
+       x.total_win_amount, x.total_wins
+FROM s x WHERE NOT EXISTS (SELECT 1 FROM b y WHERE {_SAME})
+"""
