@@ -172,7 +172,8 @@ def custom_session_aggregate(
     measures = measures or [
         largest("largest_win", amount),
         count("big_wins", amount >= 100),
-        total("sum_of_squares", exact(amount) * exact(amount)),
+        Measure("sum_of_squares", F.sum(exact(amount) * exact(amount)),
+                lambda partial: F.sum(partial).cast("double")),
     ]
     sessions = sessionize(winning_events(spark, data_dir), KEY, "t", settings.gap_ms, measures)
     return sessions.select(
