@@ -23,6 +23,7 @@ SIMILAR_PERCENT = 75
 HALVES = 12
 ROWS = 2
 BLOCK = 4096
+SUMMARY_LONGS = 16
 SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("content", T.BinaryType()),
@@ -71,6 +72,19 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+@F.arrow_udf(T.StructType([T.StructField(f"bits{i}", T.LongType()) for i in range(SUMMARY_LONGS)]))
+def summary(texts: pa.Array) -> pa.Array:
+    """Which of `64 * SUMMARY_LONGS` cells hold an odd number of the text's shingles.
+
+    A shingle that only one of two sets has changes one cell, so summaries never differ in more cells
+    than their sets do in shingles.
+    """
+    cells = 64 * SUMMARY_LONGS
+    odd = [np.bincount(shingle_set(text.as_py()) % np.uint64(cells), minlength=cells) % 2 for text in texts]
+    packed = np.packbits(np.array(odd, np.uint8).reshape(-1, cells), axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(x) for x in packed.T], [f"bits{i}" for i in range(SUMMARY_LONGS)])
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def shingle_hashes(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_set(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
@@ -162,11 +176,20 @@ def _rest(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
         .filter(F.col("place") <= F.floor(F.col("n_shingles") * (100 - SIMILAR_PERCENT) / 100) + 1)
         .filter("across")
     )
-    rare = cut(rare.select("id", "n_shingles", "component", "shingle"))
-    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "component")))
-    near_size = (100 * F.least("n_shingles", "other_n_shingles") >= SIMILAR_PERCENT * F.greatest("n_shingles", "other_n_shingles"))
+    summaries = texts.join(open_docs, "id", "left_semi").select("id", summary("text").alias("summary"))
+    columns = ["id", "n_shingles", "component", "place"]
+    rare = cut(rare.join(summaries, "id").select("shingle", *columns, "summary.*"))
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"))
+    # What both sets can have in common, and what must differ between them: pairs that can't be
+    # similar go at once, all others are confirmed.
+    both = F.col("n_shingles") + F.col("other_n_shingles")
+    common = 1 + F.least(*(F.col(f"{x}n_shingles") - F.col(f"{x}place") for x in ("", "other_")))
+    differ = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(SUMMARY_LONGS)), F.lit(0))
+    possible = ((100 + SIMILAR_PERCENT) * common >= SIMILAR_PERCENT * both) & (
+        (100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * both
+    )
     return (
-        rare.join(other, "shingle").filter((F.col("component") < F.col("other_component")) & near_size)
+        rare.join(other, "shingle").filter((F.col("component") < F.col("other_component")) & possible)
         .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     )
 
