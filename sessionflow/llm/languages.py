@@ -137,8 +137,12 @@ def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: s
     rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
     draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
     sample = rows.filter(draw < F.element_at(rate, F.col("lang"))).select("key", "lang", features("text").alias("x"))
-    found = sorted(sample.select("key", "lang", "x.*").collect(), key=lambda row: (row["lang"], str(row["key"])))
-    return fit([(row["lang"], np.array(row["buckets"], np.int32), np.array(row["shares"])) for row in found])
+    found = sample.select("key", "lang", "x.*").toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
+    # Arrays that stay in Arrow's memory: as Python objects they would take ten times as much.
+    return fit([
+        (lang.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
+        for lang, buckets, shares in zip(found["lang"], found["buckets"], found["shares"], strict=True)
+    ])
 
 
 def identify(model: LanguageModel):
