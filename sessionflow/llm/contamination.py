@@ -161,7 +161,8 @@ def _search(items: list[tuple[str, str]]):
                 ("items", pa.list_(pa.string())),
             ]))
 
-    return F.arrow_udf(search, FOUND)
+    # Spark may run a deterministic UDF once more for every filter on its result.
+    return F.arrow_udf(search, FOUND).asNondeterministic()
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[str, str]]]:
