@@ -26,7 +26,7 @@ RATE = 4.0
 SAMPLE_PER_LANGUAGE = 500
 #: One in so many of them calibrates the probabilities instead.
 CALIBRATE_EVERY = 5
-MIN_SCORE = 0.5
+MIN_SCORE = 0.4
 
 FEATURES = T.StructType([
     T.StructField("buckets", T.ArrayType(T.IntegerType())),
