@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     run), a fresh temporary folder is created and set as the checkpoint dir.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
         path = spark.sparkContext.getCheckpointDir()

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sessionflow.config import MONEY_TYPE
+from sessionflow.operators.sessionize import Measure
+
+# Larger amounts are summed as doubles, so that no sum of decimals can overflow.
+EXACT_BELOW = 1e9
 
 
 def exact(col: Column | str, money_type: str = MONEY_TYPE) -> Column:
@@ -20,6 +24,27 @@ def is_finite(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def as_double(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double")
+def _splits(amount: Column) -> tuple[Column, Column]:
+    """The amount as an exact decimal, or else as a double; the other one is null."""
+    decimal = F.when(F.abs(amount) < EXACT_BELOW, amount.try_cast(MONEY_TYPE))
+    kept = decimal.cast("double") == amount
+    return F.when(kept, decimal), F.when(~F.coalesce(kept, F.lit(False)), amount)
+
+
+def _joined(decimals: Column, doubles: Column) -> Column:
+    return F.coalesce(decimals.cast("double") + doubles, decimals.cast("double"), doubles)
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of double amounts, as double: exact but for amounts that no money decimal can hold."""
+    decimals, doubles = _splits(F.col(col) if isinstance(col, str) else col)
+    return _joined(F.sum(decimals), F.sum(doubles))
+
+
+def money_total(name: str, amount: Column) -> Measure:
+    """Session total of double amounts, summed like :func:`exact_sum`."""
+    decimals, doubles = _splits(amount)
+    return Measure(
+        name, F.struct(F.sum(decimals).alias("exact"), F.sum(doubles).alias("rest")),
+        lambda part: _joined(F.sum(part["exact"]), F.sum(part["rest"])),
+    )

@@ -13,7 +13,7 @@ NANOS_PER_MILLI = 1_000_000
 NANOS_PER_SECOND = 1_000_000_000
 
 # yyyy-MM-ddTHH:mm, optionally :ss, optionally '.' and 1 to 9 fraction digits.
-LOCAL_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?$"
+LOCAL_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -51,7 +51,8 @@ def local_date_time_nanos(text: Column | str) -> Column:
 
     The text must be exactly ``yyyy-MM-ddTHH:mm``, optionally ``:ss``, optionally
     ``.`` and 1 to 9 digits, on a real calendar date and time of day. Anything
-    around it (spaces, ``Z``, an offset) or a bare date gives null. One regular
+    around it (spaces, ``Z``, an offset, a line end) or a bare date gives null, and so
+    does a date too far away for 64 bits (before 1677 or after 2262). One regular
     expression checks the form, Spark's strict date parser checks the calendar
     date, and the time fields sit at fixed positions.
     """
@@ -69,7 +70,8 @@ def local_date_time_nanos(text: Column | str) -> Column:
         F.lit(0).cast("long"))
     valid = matched & epoch_day.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59)
     seconds = epoch_day * 86_400 + hour * 3_600 + minute * 60 + second
-    return F.when(valid, seconds * F.lit(NANOS_PER_SECOND) + fraction)
+    nanos = F.try_add(F.try_multiply(seconds, F.lit(NANOS_PER_SECOND)), fraction)
+    return F.when(valid, nanos)
 
 
 def print_local_date_time(ns: Column | str) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import money_total
 from sessionflow.functions.times import millis_to_timestamp
-from sessionflow.operators.sessionize import count, sessionize, total
+from sessionflow.operators.sessionize import count, sessionize
 
 COMPACT_COLUMNS = [
     "sid", "userId", "gameId", "window_start", "window_end",
@@ -24,7 +24,7 @@ def compact_sessions(events: DataFrame, gap_ms: int, time: str = "t", amount: st
     """
     sessions = sessionize(
         events, KEY, time, gap_ms,
-        [total("total_win_amount", exact(F.col(amount))), count("total_wins")],
+        [money_total("total_win_amount", F.col(amount)), count("total_wins")],
     )
     return finish_compact(sessions)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import exact_sum
 from sessionflow.functions.times import utc_date
 from sessionflow.operators.sessionize import count, sessionize
 
@@ -55,7 +55,7 @@ def daily_game_summary(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("gameId", utc_date("window_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("userId").alias("players"),
-        F.sum(exact("total_win_amount")).cast("double").alias("total_win_amount"),
+        exact_sum("total_win_amount").alias("total_win_amount"),
         F.sum("total_wins").cast("long").alias("total_wins"),
     )
 
@@ -65,7 +65,7 @@ def player_summary(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("userId").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("gameId").alias("games"),
-        F.sum(exact("total_win_amount")).cast("double").alias("total_win_amount"),
+        exact_sum("total_win_amount").alias("total_win_amount"),
         F.sum("total_wins").cast("long").alias("total_wins"),
         F.min("window_start").alias("first_start"),
         F.max("window_end").alias("last_end"),

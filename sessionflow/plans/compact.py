@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings, new_run_dir
 from sessionflow.functions.keys import KEY, key_from_transaction, session_id
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import exact, money_total
 from sessionflow.functions.times import millis_to_timestamp, utc_date
 from sessionflow.operators.compact import compact_sessions, finish_compact
 from sessionflow.operators.reports import (
@@ -71,7 +71,7 @@ def session_signed_totals(spark: SparkSession, data_dir: str, settings: SessionS
     sessions = sessionize(
         events, KEY, "t", settings.gap_ms,
         [
-            total("total_amount", F.abs(exact(amount))),
+            money_total("total_amount", F.abs(amount)),
             total("net_wins", F.when(amount > 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")),
         ],
     )
@@ -166,14 +166,13 @@ def custom_session_aggregate(
 
     Each ``Measure`` gives a fold over a session's events and the merge that
     combines partial results. The default reports the largest win, the number of
-    wins of 100 or more, and the exact sum of squared amounts.
+    wins of 100 or more, and the sum of squared amounts.
     """
     amount = F.col("amount")
     measures = measures or [
         largest("largest_win", amount),
         count("big_wins", amount >= 100),
-        Measure("sum_of_squares", F.sum(exact(amount) * exact(amount)),
-                lambda partial: F.sum(partial).cast("double")),
+        money_total("sum_of_squares", amount * amount),
     ]
     sessions = sessionize(winning_events(spark, data_dir), KEY, "t", settings.gap_ms, measures)
     return sessions.select(

@@ -49,14 +49,19 @@ def _micros(text: str) -> int | None:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + frac
 
 
+def _integer(text: str) -> int | float:
+    """Python refuses to read integers of thousands of digits; as amounts they are infinite."""
+    return int(text) if len(text) <= 1000 else float(text)
+
+
 def parse_line(line: str | None) -> tuple:
     """``(reject_reason, sid, userId, gameId, amount, ts_micros)`` of one line."""
     text = (line or "").strip(_BLANK)
     if not text:
         return ("blank", *_REJECT)
     try:
-        obj = json.loads(text)
-    except ValueError:
+        obj = json.loads(text, parse_int=_integer)
+    except (ValueError, RecursionError):
         return ("malformed", *_REJECT)
     if not isinstance(obj, dict):
         return ("malformed", *_REJECT)
@@ -88,12 +93,15 @@ def parse_line(line: str | None) -> tuple:
     return (None, sid, user, game, value, micros)
 
 
-@F.pandas_udf(PARSED)
-def _parse(values: pd.Series) -> pd.DataFrame:
+def _parse_series(values: pd.Series) -> pd.DataFrame:
     rows = [parse_line(v) for v in values]
     return pd.DataFrame(rows, columns=PARSED.fieldNames()).astype({"amount": "float64", "ts_micros": "Int64"})
 
 
+# Not deterministic for Spark, or a filter on the result would parse every line once more.
+_parse = F.pandas_udf(_parse_series, PARSED).asNondeterministic()
+
+
 def parse_transaction(value: Column) -> Column:
     """A struct of ``reject_reason, sid, userId, gameId, amount, ts_micros`` per line.
 

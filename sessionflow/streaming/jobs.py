@@ -71,21 +71,20 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
     With ``retention``, wins that arrived more than ``retention_ms`` after their
     event time are dropped, and sessions are closed once no accepted row can
     reach them: the watermark trails the newest event by retention plus one gap,
-    so an accepted row is never behind it.
+    so an accepted row is never behind it. An event dated ahead of its arrival
+    counts from its arrival, or it would push the watermark past rows still to come.
     """
     accepted = wins(flat)
     if retention:
         accepted = accepted.where(~late_arrivals(settings.retention_ms))
     events = with_event_millis(accepted).select(
-        *KEY, "t", F.col("ts").alias("event_ts"),
+        *KEY, "t", *([F.least("ts", "arrived_at").alias("event_ts")] if retention else []),
         exact("amount").alias("total_win_amount"), F.lit(1).cast("long").alias("total_wins"),
     )
     close_after = watermark = None
     if retention:
         watermark = ("event_ts", f"{settings.retention_ms + settings.gap_ms} milliseconds")
         close_after = settings.gap_ms
-    else:
-        events = events.drop("event_ts")
     return sessionize_changes(
         events, KEY, "t", settings.gap_ms, COMPACT_MEASURES, exact=["total_win_amount"],
         close_after=close_after, watermark=watermark,
