@@ -14,6 +14,7 @@ resumes where they stopped.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -56,13 +57,6 @@ STREAM_JOBS = {
     "stream_full_sessions": jobs.run_full_session_stream,
 }
 
-# Jobs whose sessions depend on the inactivity gap and retention.
-WITH_SETTINGS = {
-    "game_sessions", "session_signed_totals", "deduplicated_game_sessions", "late_transactions",
-    "game_sessions_full", "merge_partial_sessions", "merge_full_sessions", "avro_topic_sessions",
-    "json_lines_sessions",
-}
-
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sessionflow", description=__doc__.splitlines()[0])
@@ -87,10 +81,12 @@ def main(argv: list[str] | None = None) -> int:
         sessions = STREAM_JOBS[args.job](spark, args.data_dir, args.output, settings, partitions=args.partitions)
         print(f"{sessions.count()} sessions; changelog in {args.output}/changelog")
         return 0
-    kwargs = {}
-    if args.job in WITH_SETTINGS:
-        kwargs["settings"] = settings
-    JOBS[args.job](spark, args.data_dir, **kwargs).write.mode("errorifexists").parquet(args.output)
+    job = JOBS[args.job]
+    offered = {"settings": settings, "output": args.output}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    result = job(spark, args.data_dir, **taken)
+    if "output" not in taken:
+        result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 

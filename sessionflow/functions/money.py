@@ -12,12 +12,6 @@ from sessionflow.operators.sessionize import Measure
 EXACT_BELOW = 1e9
 
 
-def exact(col: Column | str, money_type: str = MONEY_TYPE) -> Column:
-    """A double amount as an exact decimal of its shortest printed form."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(money_type)
-
-
 def is_finite(col: Column | str) -> Column:
     """True for a non-null amount that is neither NaN nor infinite."""
     c = F.col(col) if isinstance(col, str) else col
@@ -41,10 +35,42 @@ def exact_sum(col: Column | str) -> Column:
     return _joined(F.sum(decimals), F.sum(doubles))
 
 
-def money_total(name: str, amount: Column) -> Measure:
-    """Session total of double amounts, summed like :func:`exact_sum`."""
+def split(amount: Column) -> Column:
+    """A double amount in two parts: ``exact``, its decimal, or ``rest``, where no money decimal holds it."""
     decimals, doubles = _splits(amount)
-    return Measure(
-        name, F.struct(F.sum(decimals).alias("exact"), F.sum(doubles).alias("rest")),
-        lambda part: _joined(F.sum(part["exact"]), F.sum(part["rest"])),
+    return F.struct(decimals.alias("exact"), doubles.alias("rest"))
+
+
+def joined(parts: Column) -> Column:
+    """The double amount of split parts."""
+    return _joined(parts["exact"], parts["rest"])
+
+
+def balance_change(before: Column, after: Column) -> Column:
+    """``sign`` of the change between two balances and its magnitude, split like :func:`split`."""
+    exact_before, exact_after = (_splits(balance)[0].cast("decimal(28,18)") for balance in (before, after))
+    decimals = (exact_after - exact_before).cast(MONEY_TYPE)
+    doubles = F.when(decimals.isNull(), after - before)
+    return F.struct(
+        F.coalesce(F.sign(decimals), F.sign(doubles)).alias("sign"),
+        F.abs(decimals).alias("exact"), F.abs(doubles).alias("rest"),
     )
+
+
+def _part_sums(parts: Column) -> Column:
+    return F.struct(F.sum(parts["exact"]).alias("exact"), F.sum(parts["rest"]).alias("rest"))
+
+
+def split_total(name: str, parts: Column) -> Measure:
+    """Session total of split amounts that stays split, so that later amounts can be added exactly."""
+    return Measure(name, _part_sums(parts), _part_sums)
+
+
+def money_total(name: str, amount: Column) -> Measure:
+    """Session total of double amounts, summed like :func:`exact_sum`."""
+    return joined_total(name, split(amount))
+
+
+def joined_total(name: str, parts: Column) -> Measure:
+    """Session total of split amounts, as double."""
+    return Measure(name, _part_sums(parts), lambda sums: _joined(F.sum(sums["exact"]), F.sum(sums["rest"])))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.money import exact, is_finite
+from sessionflow.functions.money import balance_change, is_finite, joined_total
 from sessionflow.functions.times import (
     NANOS_PER_MILLI,
     local_date_time_nanos,
     nanos_to_timestamp,
     print_local_date_time,
 )
-from sessionflow.operators.sessionize import count, sessionize, total
+from sessionflow.operators.sessionize import count, sessionize
 
 LEDGER_KEY = ["session", "userId", "gameId"]
 
@@ -61,18 +61,19 @@ def normalized_dates(ledger: DataFrame) -> DataFrame:
 def full_sessions(rows: DataFrame, gap_ms: int) -> DataFrame:
     """Full sessions of usable ledger rows.
 
-    With ``delta = balanceAfter - balanceBefore`` (exact in decimals), a rise is a
-    win and a fall a wager; an unchanged balance counts as neither but still
-    extends the session. ``amount`` plays no part.
+    A rise from ``balanceBefore`` to ``balanceAfter`` (exact in decimals) is a win
+    and a fall a wager; an unchanged balance counts as neither but still extends
+    the session. ``amount`` plays no part.
     """
-    delta = exact("balanceAfter") - exact("balanceBefore")
+    change = F.col("_change")
+    rise, fall = change["sign"] > 0, change["sign"] < 0
     sessions = sessionize(
-        rows.withColumn("_delta", delta), LEDGER_KEY, "event_ns", gap_ms * NANOS_PER_MILLI,
+        rows.withColumn("_change", balance_change(F.col("balanceBefore"), F.col("balanceAfter"))), LEDGER_KEY, "event_ns", gap_ms * NANOS_PER_MILLI,
         [
-            total("win", F.when(F.col("_delta") > 0, F.col("_delta"))),
-            total("wager", F.when(F.col("_delta") < 0, -F.col("_delta"))),
-            count("wins", F.col("_delta") > 0),
-            count("wagers", F.col("_delta") < 0),
+            joined_total("win", F.when(rise, change)),
+            joined_total("wager", F.when(fall, change)),
+            count("wins", rise),
+            count("wagers", fall),
         ],
     )
     return finish_full(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import money_total
 from sessionflow.functions.times import NANOS_PER_MILLI, local_date_time_nanos, nanos_to_timestamp
 from sessionflow.operators.compact import COMPACT_COLUMNS
 from sessionflow.operators.ledger import finish_full
@@ -34,22 +34,9 @@ def usable_pieces(pieces: DataFrame, keep: str = "any") -> DataFrame:
     return ok.dropDuplicates(["partial_id"])
 
 
-def exact_winning(col):
-    """A piece's winning amount as an exact decimal, a missing one as zero."""
-    return exact(F.coalesce(col, F.lit(0.0)))
-
-
-def exact_wagering(col):
-    return exact(col)
-
-
-def full_measures():
-    return [
-        total("win", exact_winning(F.col("total_winning_amount"))),
-        total("wager", exact_wagering(F.col("total_wagering_amount"))),
-        total("wins", F.col("total_wins").cast("long")),
-        total("wagers", F.col("total_wagers").cast("long")),
-    ]
+def winning_amount() -> Column:
+    """A piece's winning amount, a missing one as zero."""
+    return F.coalesce("total_winning_amount", F.lit(0.0))
 
 
 def merge_compact(pieces: DataFrame, gap_ms: int) -> DataFrame:
@@ -57,7 +44,7 @@ def merge_compact(pieces: DataFrame, gap_ms: int) -> DataFrame:
     merged = merge_intervals(
         pieces, KEY, "start_ns", "end_ns", gap_ms * NANOS_PER_MILLI,
         [
-            total("total_win_amount", exact(F.coalesce(F.col("total_winning_amount"), F.lit(0.0)))),
+            money_total("total_win_amount", winning_amount()),
             total("total_wins", F.col("total_wins").cast("long")),
         ],
     )
@@ -75,7 +62,13 @@ def merge_full(pieces: DataFrame, gap_ms: int) -> DataFrame:
     """Full sessions from usable pieces; the duration is the largest reported one."""
     merged = merge_intervals(
         pieces, KEY, "start_ns", "end_ns", gap_ms * NANOS_PER_MILLI,
-        [largest("duration", F.col("total_duration_in_seconds")), *full_measures()],
+        [
+            largest("duration", F.col("total_duration_in_seconds")),
+            money_total("win", winning_amount()),
+            money_total("wager", F.col("total_wagering_amount")),
+            total("wins", F.col("total_wins").cast("long")),
+            total("wagers", F.col("total_wagers").cast("long")),
+        ],
     )
     return finish_full(merged.withColumnRenamed("start_ns", "start").withColumnRenamed("end_ns", "end"),
                        duration=F.col("duration"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings, new_run_dir
 from sessionflow.functions.keys import KEY, key_from_transaction, session_id
-from sessionflow.functions.money import exact, money_total
+from sessionflow.functions.money import joined_total, money_total, split, split_total
 from sessionflow.functions.times import millis_to_timestamp, utc_date
 from sessionflow.operators.compact import compact_sessions, finish_compact
 from sessionflow.operators.reports import (
@@ -33,12 +35,16 @@ from sessionflow.sinks.files import write_partitions, write_table
 from sessionflow.sources.tables import read_table
 
 
-
 def winning_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countable wins with their event time in whole milliseconds."""
     return with_event_millis(wins(flatten(read_table(spark, data_dir, "game_transactions"))))
 
 
+def sessions_of_wins(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Compact sessions of every landed transaction, for jobs that build on them."""
+    return compact_sessions(winning_events(spark, data_dir), settings.gap_ms)
+
+
 def game_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -49,10 +55,10 @@ def game_sessions(
 
     Rows with an incomplete key, no event time, or an amount that is not a finite
     positive number are dropped before sessions form, so they neither extend nor
-    join a session. Given ``output``, the sessions are written there as parquet.
+    join a session. The sessions are written as parquet to ``output``, by default a
+    new folder under the shared checkpoint folder.
     """
-    sessions = compact_sessions(winning_events(spark, data_dir), settings.gap_ms)
-    return write_table(sessions, output) if output else sessions
+    return write_table(sessions_of_wins(spark, data_dir, settings), output or new_run_dir(spark, "game-sessions"))
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,24 +109,25 @@ def transaction_validation(
 ) -> DataFrame:
     """Quarantined transactions with the first check they fail.
 
-    Clean rows pass unchanged to ``clean_output`` when given; the quarantine
-    (``tx_id, arrived_at, sid, userId, gameId, reason``) goes to
-    ``quarantine_output`` when given, and is returned.
+    Clean rows pass unchanged to ``clean_output``; the quarantine (``tx_id,
+    arrived_at, sid, userId, gameId, reason``) goes to ``quarantine_output`` and is
+    returned. By default both are written to a new folder under the shared
+    checkpoint folder.
     """
+    run = new_run_dir(spark, "transaction-validation")
     landed = read_table(spark, data_dir, "game_transactions")
     checked = landed.select("*", *key_from_transaction("TransactionKey"))
     checked = checked.withColumn("reason", problem())
-    if clean_output:
-        write_table(checked.where(F.col("reason").isNull()).select(*landed.columns), clean_output)
+    write_table(checked.where(F.col("reason").isNull()).select(*landed.columns), clean_output or f"{run}/clean")
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "tx_id", "arrived_at", *KEY, "reason"
     )
-    return write_table(quarantine, quarantine_output) if quarantine_output else quarantine
+    return write_table(quarantine, quarantine_output or f"{run}/quarantine")
 
 
 def session_identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed session ids that two or more different keys share."""
-    return identity_collisions(game_sessions(spark, data_dir))
+    return identity_collisions(sessions_of_wins(spark, data_dir))
 
 
 def hot_transaction_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -130,17 +137,17 @@ def hot_transaction_keys(spark: SparkSession, data_dir: str, top: int = 10) -> D
 
 def game_daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game and UTC day of session start: sessions, players, win totals."""
-    return daily_game_summary(game_sessions(spark, data_dir))
+    return daily_game_summary(sessions_of_wins(spark, data_dir))
 
 
 def player_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player: sessions, games, win totals, first start, last end, longest session."""
-    return player_summary(game_sessions(spark, data_dir))
+    return player_summary(sessions_of_wins(spark, data_dir))
 
 
 def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of session length per game."""
-    return duration_percentiles(game_sessions(spark, data_dir))
+    return duration_percentiles(sessions_of_wins(spark, data_dir))
 
 
 def approx_distinct_players_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +208,7 @@ def _day_sessions(events: DataFrame, gap_ms: int) -> DataFrame:
     with_day = events.withColumn("day", utc_date(millis_to_timestamp("t")))
     return sessionize(
         with_day, [*KEY, "day"], "t", gap_ms,
-        [total("total_win_amount", exact(F.col("amount"))), count("total_wins")],
+        [split_total("total_win_amount", split(F.col("amount"))), count("total_wins")],
     )
 
 
@@ -214,12 +221,16 @@ def backfill_days(
 ) -> None:
     """Sessionize each UTC day of event time on its own into ``day_table``.
 
-    With ``days``, only those days are recomputed and their partitions replaced,
-    so re-running one day leaves the table as it was.
+    With ``days`` (``yyyy-mm-dd``), only the rows of those days are read and only
+    their partitions replaced, also where a day has no sessions any more.
     """
     events = winning_events(spark, data_dir)
-    if days:
-        events = events.where(utc_date(millis_to_timestamp("t")).isin([F.lit(d).cast("date") for d in days]))
+    if days is not None:
+        for day in days:
+            start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+            rows = events.where((F.col("ts") >= start) & (F.col("ts") < start + dt.timedelta(days=1)))
+            _day_sessions(rows, settings.gap_ms).drop("day").write.mode("overwrite").parquet(f"{day_table}/day={day}")
+        return
     # Range-partitioned by day first, so each task writes into one or two day
     # folders instead of every task writing a small file into every day.
     day_sessions = _day_sessions(events, settings.gap_ms).repartitionByRange("day", *KEY)
@@ -230,7 +241,7 @@ def stitch_days(day_sessions: DataFrame, settings: SessionSettings = SessionSett
     """Join day sessions of a key whose silence across a day border is within the gap."""
     stitched = merge_intervals(
         day_sessions, KEY, "start", "end", settings.gap_ms,
-        [total("total_win_amount", F.col("total_win_amount")), total("total_wins", F.col("total_wins"))],
+        [joined_total("total_win_amount", F.col("total_win_amount")), total("total_wins", F.col("total_wins"))],
     )
     return finish_compact(stitched)
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.config import MONEY_TYPE, SessionSettings, new_run_dir
-from sessionflow.functions.keys import KEY
-from sessionflow.functions.times import NANOS_PER_MILLI
+from sessionflow.config import SessionSettings, new_run_dir
+from sessionflow.functions.money import joined
 from sessionflow.operators import changelog, ledger, pieces
-from sessionflow.operators.sessionize import merge_intervals, total
 from sessionflow.sinks.files import write_table
+from sessionflow.sinks.session_store import add_pieces, stored_sessions
 from sessionflow.sources.tables import read_table
 
 
+def ledger_sessions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Full sessions of usable ledger rows, for jobs that build on them."""
+    return ledger.full_sessions(ledger.usable(read_table(spark, data_dir, "ledger_transactions")), settings.gap_ms)
+
+
 def game_sessions_full(
     spark: SparkSession,
     data_dir: str,
@@ -24,13 +28,13 @@ def game_sessions_full(
     """Full sessions of ledger rows: bounds, duration, and wins and wagers from balances.
 
     Rows with a missing key or balance, or a date that is not a zoneless local
-    date-time, are left out (and written to ``rejects_output`` when given).
+    date-time, go to ``rejects_output`` and the sessions to ``output``, by default in
+    a new folder under the shared checkpoint folder.
     """
-    rows = read_table(spark, data_dir, "ledger_transactions")
-    if rejects_output:
-        write_table(ledger.checked(rows).where(F.col("reason").isNotNull()).drop("event_ns"), rejects_output)
-    sessions = ledger.full_sessions(ledger.usable(rows), settings.gap_ms)
-    return write_table(sessions, output) if output else sessions
+    run = new_run_dir(spark, "full-sessions")
+    checked = ledger.checked(read_table(spark, data_dir, "ledger_transactions"))
+    write_table(checked.where(F.col("reason").isNotNull()).drop("event_ns"), rejects_output or f"{run}/rejects")
+    return write_table(ledger_sessions(spark, data_dir, settings), output or f"{run}/sessions")
 
 
 def ledger_validation(
@@ -39,13 +43,17 @@ def ledger_validation(
     clean_output: str | None = None,
     quarantine_output: str | None = None,
 ) -> DataFrame:
-    """Ledger rows the full-session job cannot use: ``tx_id``, the date as given, the reason."""
+    """Ledger rows the full-session job cannot use: ``tx_id``, the date as given, the reason.
+
+    They are written to ``quarantine_output`` and all others to ``clean_output``, by
+    default in a new folder under the shared checkpoint folder.
+    """
+    run = new_run_dir(spark, "ledger-validation")
     rows = read_table(spark, data_dir, "ledger_transactions")
     checked = ledger.checked(rows)
-    if clean_output:
-        write_table(checked.where(F.col("reason").isNull()).select(*rows.columns), clean_output)
+    write_table(checked.where(F.col("reason").isNull()).select(*rows.columns), clean_output or f"{run}/clean")
     quarantine = checked.where(F.col("reason").isNotNull()).select("tx_id", "date", "reason")
-    return write_table(quarantine, quarantine_output) if quarantine_output else quarantine
+    return write_table(quarantine, quarantine_output or f"{run}/quarantine")
 
 
 def ledger_date_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,63 +76,6 @@ def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.current_sessions(read_table(spark, data_dir, "session_updates"))
 
 
-_STORE_MEASURES = ["win", "wager", "wins", "wagers"]
-_STORE_SCHEMA = (
-    f"sid string, userId string, gameId string, start_ns long, end_ns long, "
-    f"win {MONEY_TYPE}, wager {MONEY_TYPE}, wins long, wagers long"
-)
-
-
-def apply_piece_batch(stored: DataFrame, batch: DataFrame, gap_ms: int) -> DataFrame:
-    """The stored sessions after merging one batch of pieces into them.
-
-    ``stored`` holds ``sid, userId, gameId, start_ns, end_ns`` and the exact
-    totals. A new piece may join two stored sessions, which the merge then
-    replaces by one.
-    """
-    return merge_intervals(
-        stored.unionByName(_single_piece_totals(batch)),
-        KEY, "start_ns", "end_ns", gap_ms * NANOS_PER_MILLI,
-        [total(name, F.col(name)) for name in _STORE_MEASURES],
-    )
-
-
-def _single_piece_totals(fresh: DataFrame) -> DataFrame:
-    """Each piece as a stored row of its own, so both union by name."""
-    return fresh.select(
-        *KEY, "start_ns", "end_ns",
-        pieces.exact_winning(F.col("total_winning_amount")).alias("win"),
-        pieces.exact_wagering(F.col("total_wagering_amount")).alias("wager"),
-        F.col("total_wins").cast("long").alias("wins"),
-        F.col("total_wagers").cast("long").alias("wagers"),
-    )
-
-
-def stage_pieces(spark: SparkSession, data_dir: str, staged: str) -> list[int]:
-    """Write usable pieces partitioned by the batch that first delivered them; returns the batch ids.
-
-    A piece resent in a later batch belongs to its first batch only.
-    """
-    usable = pieces.usable_pieces(read_table(spark, data_dir, "partial_sessions"), keep="first_batch")
-    usable.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
-    ids = spark.read.parquet(staged).select("batch_id").distinct().orderBy("batch_id").collect()
-    return [r.batch_id for r in ids]
-
-
-def apply_batch(spark: SparkSession, store_dir: str, staged: str, batch_id: int, previous: int | None,
-                settings: SessionSettings = SessionSettings()) -> DataFrame:
-    """Write store version ``batch_id`` from version ``previous`` and the batch's pieces.
-
-    The version is derived only from its inputs and overwritten, so applying a
-    batch twice leaves the same store.
-    """
-    stored = (spark.read.parquet(f"{store_dir}/v={previous}") if previous is not None
-              else spark.createDataFrame([], _STORE_SCHEMA))
-    batch = spark.read.parquet(staged).where(F.col("batch_id") == batch_id)
-    return write_table(apply_piece_batch(stored, batch, settings.gap_ms), f"{store_dir}/v={batch_id}",
-                       mode="overwrite")
-
-
 def incremental_session_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -133,26 +84,15 @@ def incremental_session_upsert(
 ) -> DataFrame:
     """Fold partial sessions into a stored session table one ``batch_id`` at a time.
 
-    After each batch, a new version of the store is written under ``store_dir``
-    (by default a new folder under the shared checkpoint folder); the written
-    versions also cut the lineage between batches. Returns the final store as
-    full sessions, with the duration as the span.
+    Calling it again with the same ``store_dir`` (by default a new folder under the
+    shared checkpoint folder) adds only pieces that the store has not counted yet.
+    Returns the store as full sessions, with the duration as the span.
     """
     store_dir = store_dir or new_run_dir(spark, "session-store")
-    staged = f"{store_dir}/pieces"
-    previous = None
-    stored = spark.createDataFrame([], _STORE_SCHEMA)
-    for batch_id in stage_pieces(spark, data_dir, staged):
-        stored = apply_batch(spark, store_dir, staged, batch_id, previous, settings)
-        previous = batch_id
-    return stored_as_full(stored)
-
-
-def stored_as_full(stored: DataFrame) -> DataFrame:
-    """Stored sessions in the full-session columns; the duration is the span."""
+    add_pieces(read_table(spark, data_dir, "partial_sessions"), store_dir, settings.gap_ms)
+    stored = stored_sessions(spark, store_dir)
     return ledger.finish_full(
-        stored.withColumnRenamed("start_ns", "start").withColumnRenamed("end_ns", "end"),
+        stored.withColumns({"win": joined(F.col("win")), "wager": joined(F.col("wager"))})
+        .withColumnsRenamed({"start_ns": "start", "end_ns": "end"}),
         duration=(F.col("end") - F.col("start")).cast("double") / 1e9,
     )
-
-

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.config import SessionSettings
-from sessionflow.plans.compact import game_sessions
-from sessionflow.plans.full import game_sessions_full
+from sessionflow.config import SessionSettings, new_run_dir
+from sessionflow.plans.compact import sessions_of_wins
+from sessionflow.plans.full import ledger_sessions
 from sessionflow.sinks.topic import compact_records, full_records, latest_schema, write_records
 from sessionflow.sources.tables import read_table
 
@@ -15,6 +15,16 @@ COMPACT_SUBJECT = "game-sessions-value"
 FULL_SUBJECT = "game-sessions-full-value"
 
 
+def _delivered(records: DataFrame, output: str | None, kafka_options: dict[str, str] | None) -> DataFrame:
+    """Send the records to a broker, or else write them to ``output`` or a new folder under the shared one."""
+    if kafka_options:
+        write_records(records, kafka_options=kafka_options)
+        return records
+    path = output or new_run_dir(records.sparkSession, "session-records")
+    write_records(records, path)
+    return records.sparkSession.read.parquet(path)
+
+
 def session_topic_publish(
     spark: SparkSession,
     data_dir: str,
@@ -25,12 +35,10 @@ def session_topic_publish(
     """Compact sessions as topic records: key = framed key + window start, value = framed session."""
     registry = read_table(spark, data_dir, "schema_registry")
     records = compact_records(
-        game_sessions(spark, data_dir, settings),
+        sessions_of_wins(spark, data_dir, settings),
         latest_schema(registry, KEY_SUBJECT), latest_schema(registry, COMPACT_SUBJECT),
     )
-    if output or kafka_options:
-        write_records(records, output, kafka_options)
-    return records
+    return _delivered(records, output, kafka_options)
 
 
 def full_session_topic_publish(
@@ -43,9 +51,7 @@ def full_session_topic_publish(
     """Full sessions as topic records under the full-session schema, keyed by key and start."""
     registry = read_table(spark, data_dir, "schema_registry")
     records = full_records(
-        game_sessions_full(spark, data_dir, settings),
+        ledger_sessions(spark, data_dir, settings),
         latest_schema(registry, KEY_SUBJECT), latest_schema(registry, FULL_SUBJECT),
     )
-    if output or kafka_options:
-        write_records(records, output, kafka_options)
-    return records
+    return _delivered(records, output, kafka_options)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionflow.config import MONEY_TYPE, SessionSettings
+from sessionflow.config import SessionSettings
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.functions.money import exact
+from sessionflow.functions.money import balance_change
 from sessionflow.functions.times import NANOS_PER_MILLI, millis_to_timestamp
 from sessionflow.operators import ledger
 from sessionflow.operators.transactions import flatten, late_arrivals, wins, with_event_millis
+from sessionflow.sinks.files import write_table
 from sessionflow.sources.tables import read_stream_table
 from sessionflow.streaming.state import latest_per_identity, sessionize_changes
 
@@ -79,7 +80,7 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
         accepted = accepted.where(~late_arrivals(settings.retention_ms))
     events = with_event_millis(accepted).select(
         *KEY, "t", *([F.least("ts", "arrived_at").alias("event_ts")] if retention else []),
-        exact("amount").alias("total_win_amount"), F.lit(1).cast("long").alias("total_wins"),
+        F.col("amount").alias("total_win_amount"), F.lit(1).cast("long").alias("total_wins"),
     )
     close_after = watermark = None
     if retention:
@@ -94,16 +95,18 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
 def full_changes(ledger_rows: DataFrame, settings: SessionSettings) -> DataFrame:
     """Changelog of full sessions from ledger rows, keeping state until the input ends."""
     usable = ledger.usable(ledger_rows)
-    delta = exact("balanceAfter") - exact("balanceBefore")
+    change = F.col("_change")
+    amount = F.coalesce(change["exact"].cast("string"), change["rest"].cast("string"))
     events = usable.select(
         F.col("session").alias("sid"), F.col("userId").cast("string").alias("userId"),
-        F.col("gameId").cast("string").alias("gameId"), "event_ns", delta.alias("_d"),
+        F.col("gameId").cast("string").alias("gameId"), "event_ns",
+        balance_change(F.col("balanceBefore"), F.col("balanceAfter")).alias("_change"),
     ).select(
         *KEY, "event_ns",
-        F.when(F.col("_d") > 0, F.col("_d")).otherwise(F.lit(0)).cast(MONEY_TYPE).alias("win"),
-        F.when(F.col("_d") < 0, -F.col("_d")).otherwise(F.lit(0)).cast(MONEY_TYPE).alias("wager"),
-        (F.col("_d") > 0).cast("long").alias("wins"),
-        (F.col("_d") < 0).cast("long").alias("wagers"),
+        F.when(change["sign"] > 0, amount).otherwise("0").alias("win"),
+        F.when(change["sign"] < 0, amount).otherwise("0").alias("wager"),
+        (change["sign"] > 0).cast("long").alias("wins"),
+        (change["sign"] < 0).cast("long").alias("wagers"),
     )
     return sessionize_changes(
         events, KEY, "event_ns", settings.gap_ms * NANOS_PER_MILLI, FULL_MEASURES, exact=["win", "wager"]
@@ -149,7 +152,7 @@ def compact_changelog_rows(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         F.when(F.col("op") != "delete", session_id()).alias("session_id"),
-        F.when(F.col("op") != "delete", F.col("total_win_amount").cast(MONEY_TYPE).cast("double"))
+        F.when(F.col("op") != "delete", F.col("total_win_amount").cast("double"))
         .alias("total_win_amount"),
         F.when(F.col("op") != "delete", F.col("total_wins").cast("long")).alias("total_wins"),
     )
@@ -163,7 +166,7 @@ def final_compact_sessions(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         session_id().alias("session_id"),
-        F.col("total_win_amount").cast(MONEY_TYPE).cast("double").alias("total_win_amount"),
+        F.col("total_win_amount").cast("double").alias("total_win_amount"),
         F.col("total_wins").cast("long").alias("total_wins"),
     )
 
@@ -176,7 +179,7 @@ def closed_compact_sessions(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         session_id().alias("session_id"),
-        F.col("total_win_amount").cast(MONEY_TYPE).cast("double").alias("total_win_amount"),
+        F.col("total_win_amount").cast("double").alias("total_win_amount"),
         F.col("total_wins").cast("long").alias("total_wins"),
     )
 
@@ -186,7 +189,7 @@ def final_full_sessions(changes: DataFrame) -> DataFrame:
     latest = latest_per_identity(changes, KEY)
     typed = latest.select(
         *KEY, "start", "end",
-        F.col("win").cast(MONEY_TYPE).alias("win"), F.col("wager").cast(MONEY_TYPE).alias("wager"),
+        F.col("win").cast("double").alias("win"), F.col("wager").cast("double").alias("wager"),
         F.col("wins").cast("long").alias("wins"), F.col("wagers").cast("long").alias("wagers"),
     )
     return ledger.finish_full(typed, duration=(F.col("end") - F.col("start")).cast("double") / 1e9)
@@ -201,11 +204,13 @@ def run_compact_session_stream(
     files_per_batch: int | None = 1,
     partitions: int | None = None,
     late_output: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Sessionize the transaction files under ``source_dir`` as a stream; returns the final sessions.
 
     The changelog goes to ``work_dir/changelog`` and, with ``retention`` and
-    ``late_output``, the too-late rows to ``work_dir/late``. Calling it again with the same
+    ``late_output``, the too-late rows to ``work_dir/late``. The final sessions are
+    written to ``output`` when given. Calling it again with the same
     ``work_dir`` resumes from the checkpoint over files that arrived since.
     """
     prefer_rocksdb_state(spark)
@@ -219,7 +224,8 @@ def run_compact_session_stream(
             queries.append(write_late_rows(landed, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
     for q in queries:
         q.awaitTermination()
-    return final_compact_sessions(read_changelog(spark, f"{work_dir}/changelog"))
+    sessions = final_compact_sessions(read_changelog(spark, f"{work_dir}/changelog"))
+    return write_table(sessions, output) if output else sessions
 
 
 def run_full_session_stream(
@@ -229,10 +235,12 @@ def run_full_session_stream(
     settings: SessionSettings = SessionSettings(),
     files_per_batch: int | None = 1,
     partitions: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Build full sessions from ledger files under ``source_dir`` as a stream; returns the final sessions.
 
-    Rows the job cannot use go to ``work_dir/rejects`` with their reason.
+    Rows the job cannot use go to ``work_dir/rejects`` with their reason,
+    and the final sessions to ``output`` when given.
     """
     prefer_rocksdb_state(spark)
     rows = read_stream_table(spark, source_dir, "ledger_transactions", files_per_batch)
@@ -247,4 +255,5 @@ def run_full_session_stream(
     ]
     for q in queries:
         q.awaitTermination()
-    return final_full_sessions(read_changelog(spark, f"{work_dir}/changelog"))
+    sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog"))
+    return write_table(sessions, output) if output else sessions

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionflow.config import SessionSettings
 from sessionflow.functions.avro import encode_record, frame
 from sessionflow.functions.keys import KEY
-from sessionflow.functions.money import exact
 from sessionflow.functions.times import event_millis
 from sessionflow.sinks.topic import session_key
 from sessionflow.sources import topic
@@ -36,7 +35,7 @@ def topic_changes(messages: DataFrame, registry: DataFrame, settings: SessionSet
     decoded = topic.decode_topic(messages, registry, subject)
     wins = decoded.where(F.col("reject_reason").isNull() & (F.col("amount") > 0))
     events = wins.select(
-        *KEY, event_millis("ts").alias("t"), exact("amount").alias("total_win_amount"),
+        *KEY, event_millis("ts").alias("t"), F.col("amount").alias("total_win_amount"),
         F.lit(1).cast("long").alias("total_wins"),
     )
     return sessionize_changes(events, KEY, "t", settings.gap_ms, COMPACT_MEASURES, exact=["total_win_amount"])

@@ -85,7 +85,7 @@ def sessionize_changes(
     ``kind`` in sum/min/max folds the input column ``name``. Before the shuffle,
     each input partition folds its events per key and gap-wide slice, so a hot
     key sends one row per slice and partition rather than all of its events.
-    Columns listed in ``exact`` arrive as decimals and are folded exactly.
+    Columns listed in ``exact`` (doubles, decimals or their text) are folded as decimals.
 
     With ``close_after`` (same unit as ``time``, which must then be epoch ms), a
     key's sessions are closed and evicted once the watermark passes their end
