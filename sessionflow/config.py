@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# Inactivity gap and state retention of the original service, in milliseconds.
+# Default inactivity gap and state retention, in milliseconds.
 DEFAULT_GAP_MS = 70_000_000
 DEFAULT_RETENTION_MS = 700_000_000
 
