@@ -35,9 +35,11 @@ JOBS = {
     "session_duration_percentiles": compact.session_duration_percentiles,
     "approx_distinct_players_per_game": compact.approx_distinct_players_per_game,
     "session_gap_sweep": compact.session_gap_sweep,
+    "player_retention_cohorts": compact.player_retention_cohorts,
     "sliced_backfill_sessions": compact.sliced_backfill_sessions,
     "late_transactions": compact.late_transactions,
     "game_sessions_full": full.game_sessions_full,
+    "game_revenue_daily": full.game_revenue_daily,
     "ledger_validation": full.ledger_validation,
     "ledger_date_normalization": full.ledger_date_normalization,
     "merge_partial_sessions": full.merge_partial_sessions,

@@ -61,6 +61,11 @@ def _part_sums(parts: Column) -> Column:
     return F.struct(F.sum(parts["exact"]).alias("exact"), F.sum(parts["rest"]).alias("rest"))
 
 
+def total_of(parts: Column) -> Column:
+    """Sum of split amounts, as double."""
+    return joined(_part_sums(parts))
+
+
 def split_total(name: str, parts: Column) -> Measure:
     """Session total of split amounts that stays split, so that later amounts can be added exactly."""
     return Measure(name, _part_sums(parts), _part_sums)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.money import balance_change, is_finite, joined_total
+from sessionflow.functions.money import balance_change, is_finite, joined_total, total_of
 from sessionflow.functions.times import (
     NANOS_PER_MILLI,
     local_date_time_nanos,
@@ -98,3 +98,30 @@ def finish_full(sessions: DataFrame, duration: Column) -> DataFrame:
         F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("total_wins"),
         F.coalesce(F.col("wagers"), F.lit(0)).cast("long").alias("total_wagers"),
     )
+
+
+def daily_revenue(rows: DataFrame) -> DataFrame:
+    """Per game and calendar day of usable ledger rows: players, wagers, wins and what the house kept.
+
+    The day is the date as written in the row. ``payout_ratio`` is null on days without a wager.
+    """
+    change = F.col("change")
+    rise, fall = change["sign"] > 0, change["sign"] < 0
+    kept = F.struct(*(F.when(fall, change[part]).otherwise(-change[part]).alias(part) for part in ("exact", "rest")))
+    nothing = F.lit(0.0)
+    return (
+        rows.select(
+            F.col("gameId").cast("string").alias("gameId"), "userId",
+            F.to_date(F.substring("date", 1, 10)).alias("day"),
+            balance_change(F.col("balanceBefore"), F.col("balanceAfter")).alias("change"),
+        )
+        .groupBy("gameId", "day").agg(
+            F.count_distinct("userId").alias("players"),
+            F.coalesce(total_of(F.when(fall, change)), nothing).alias("total_wagering_amount"),
+            F.coalesce(total_of(F.when(rise, change)), nothing).alias("total_winning_amount"),
+            F.count_if(fall).alias("total_wagers"),
+            F.count_if(rise).alias("total_wins"),
+            F.coalesce(total_of(kept), nothing).alias("revenue"),
+        )
+        .withColumn("payout_ratio", F.try_divide("total_winning_amount", "total_wagering_amount"))
+    )

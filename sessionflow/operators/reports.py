@@ -73,6 +73,26 @@ def player_summary(sessions: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(sessions: DataFrame) -> DataFrame:
+    """Players by the week of their first session, and how many of them start one in each later week.
+
+    Weeks begin on Mondays, UTC. A player's weeks are gathered as a set, which stays small for any player.
+    """
+    week = F.trunc(utc_date("window_start"), "week")
+    players = sessions.groupBy("userId").agg(F.collect_set(week).alias("weeks"))
+    active = (
+        players.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+        .agg(F.count("*").alias("active_players"))
+    )
+    # All of a cohort are active in its own week, and never more later.
+    cohort = F.max("active_players").over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_players", cohort).select(
+        "cohort_week", "weeks_after", "cohort_players", "active_players",
+        (F.col("active_players") / F.col("cohort_players")).alias("retention"),
+    )
+
+
 def duration_percentiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of session length per game.
 

@@ -20,6 +20,7 @@ from sessionflow.operators.reports import (
     hot_keys,
     identity_collisions,
     player_summary,
+    retention_cohorts,
 )
 from sessionflow.operators.sessionize import Measure, count, largest, merge_intervals, sessionize, total
 from sessionflow.operators.transactions import (
@@ -145,6 +146,11 @@ def player_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_summary(sessions_of_wins(spark, data_dir))
 
 
+def player_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players of each first week come back in later weeks."""
+    return retention_cohorts(sessions_of_wins(spark, data_dir))
+
+
 def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of session length per game."""
     return duration_percentiles(sessions_of_wins(spark, data_dir))

@@ -155,6 +155,17 @@ SELECT userId, count(*) AS sessions, count(DISTINCT gameId) AS games,
 FROM {_GAME_SESSIONS} GROUP BY userId
 """
 
+# Players by week of first session, and those active again in later weeks.
+PLAYER_RETENTION_COHORTS_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT userId, CAST(date_trunc('week', window_start AT TIME ZONE 'UTC') AS DATE) AS week FROM {_GAME_SESSIONS}
+), first AS (SELECT userId, min(week) AS cohort_week FROM active GROUP BY userId),
+sizes AS (SELECT cohort_week, count(*) AS cohort_players FROM first GROUP BY cohort_week)
+SELECT cohort_week, (week - cohort_week) // 7 AS weeks_after, cohort_players,
+       count(*) AS active_players, active_players / cohort_players AS retention
+FROM active JOIN first USING (userId) JOIN sizes USING (cohort_week) GROUP BY cohort_week, weeks_after, cohort_players
+"""
+
 # Session counts per gap, each gap sessionized on its own.
 SESSION_GAP_SWEEP_SQL = " UNION ALL ".join(
     f"""SELECT CAST({g} AS BIGINT) AS gap_ms, count(*) AS sessions,

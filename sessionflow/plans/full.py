@@ -61,6 +61,11 @@ def ledger_date_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.normalized_dates(read_table(spark, data_dir, "ledger_transactions"))
 
 
+def game_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily money wagered, won and kept per game, from the ledger rows that full sessions count."""
+    return ledger.daily_revenue(ledger.usable(read_table(spark, data_dir, "ledger_transactions")))
+
+
 def merge_partial_sessions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
     """Compact sessions from partial sessions that overlap or lie within the gap."""
     return pieces.merge_compact(pieces.usable_pieces(read_table(spark, data_dir, "partial_sessions")), settings.gap_ms)

@@ -136,3 +136,21 @@ FROM (SELECT * FROM session_updates
       QUALIFY row_number() OVER (PARTITION BY sid, userId, gameId, window_start ORDER BY seq DESC) = 1)
 WHERE op <> 'delete'
 """
+
+# Money wagered, won and kept per game and day.
+GAME_REVENUE_DAILY_SQL = f"""
+WITH changes AS (
+    SELECT gameId, userId, CAST(substr(date, 1, 10) AS DATE) AS day,
+           CAST(balanceAfter AS DECIMAL(28, 4)) - CAST(balanceBefore AS DECIMAL(28, 4)) AS d
+    FROM ledger_transactions
+    WHERE session IS NOT NULL AND userId IS NOT NULL AND gameId IS NOT NULL AND {_nanos('date')} IS NOT NULL
+      AND isfinite(balanceBefore) AND isfinite(balanceAfter)
+)
+SELECT CAST(gameId AS VARCHAR) AS gameId, day, count(DISTINCT userId) AS players,
+       CAST(coalesce(sum(-d) FILTER (WHERE d < 0), 0) AS DOUBLE) AS total_wagering_amount,
+       CAST(coalesce(sum(d) FILTER (WHERE d > 0), 0) AS DOUBLE) AS total_winning_amount,
+       count(*) FILTER (WHERE d < 0) AS total_wagers, count(*) FILTER (WHERE d > 0) AS total_wins,
+       CAST(sum(-d) AS DOUBLE) AS revenue,
+       CASE WHEN total_wagering_amount > 0 THEN total_winning_amount / total_wagering_amount END AS payout_ratio
+FROM changes GROUP BY ALL
+"""

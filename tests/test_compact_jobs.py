@@ -16,6 +16,7 @@ EXACT = [
     (compact.hot_transaction_keys, compact_sql.HOT_TRANSACTION_KEYS_SQL),
     (compact.game_daily_session_summary, compact_sql.GAME_DAILY_SESSION_SUMMARY_SQL),
     (compact.player_session_summary, compact_sql.PLAYER_SESSION_SUMMARY_SQL),
+    (compact.player_retention_cohorts, compact_sql.PLAYER_RETENTION_COHORTS_SQL),
     (compact.session_gap_sweep, compact_sql.SESSION_GAP_SWEEP_SQL),
     (compact.late_transactions, compact_sql.LATE_TRANSACTIONS_SQL),
     (compact.sliced_backfill_sessions, compact_sql.GAME_SESSIONS_SQL),

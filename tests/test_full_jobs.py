@@ -16,6 +16,7 @@ EXACT = [
     (full.ledger_validation, full_sql.LEDGER_VALIDATION_SQL),
     (full.ledger_date_normalization, full_sql.LEDGER_DATE_NORMALIZATION_SQL),
     (full.game_sessions_full, full_sql.GAME_SESSIONS_FULL_SQL),
+    (full.game_revenue_daily, full_sql.GAME_REVENUE_DAILY_SQL),
     (full.merge_partial_sessions, full_sql.MERGE_PARTIAL_SESSIONS_SQL),
     (full.merge_full_sessions, full_sql.MERGE_FULL_SESSIONS_SQL),
     (full.current_sessions, full_sql.CURRENT_SESSIONS_SQL),
