@@ -1,17 +1,17 @@
-"""Repeated passages by a sparse suffix array.
+"""Repeated passages by hashes of all their windows of words, narrowed down by minimisers.
 
-Only suffixes that start at minimisers are kept: positions chosen by the words that follow, hence the
-same ones in every copy of a passage. Sorting them brings copies together. Neighbours are compared,
-and their match is extended over the words before and after the position.
+A window of `MIN_WORDS` words can only occur twice if all minimisers inside it do, as the words alone
+decide which these are. Only such windows are hashed and grouped, so that every copy of a passage is
+found, however many there are and whatever stands around them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,138 +22,120 @@ MIN_WORDS = 50
 #: A minimiser is the least hash of GRAM words among WINDOW neighbouring positions.
 GRAM = 8
 WINDOW = 24
-_FACTORS = np.random.default_rng(50).integers(0, 1 << 62, GRAM, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
-POINTS = T.ArrayType(T.StructType([T.StructField("at", T.LongType()), T.StructField("gram", T.LongType())]))
-SUFFIXES = T.ArrayType(T.StructType([
-    T.StructField("at", T.LongType()), T.StructField("after", T.BinaryType()), T.StructField("before", T.BinaryType()),
+POINTS = T.ArrayType(T.StructType([T.StructField("gram", T.LongType()), T.StructField("places", T.LongType())]))
+WINDOWS = T.ArrayType(T.StructType([
+    T.StructField("start", T.LongType()), T.StructField("window", T.LongType()), T.StructField("again", T.BooleanType()),
 ]))
-RANGES = "id long, start long, end long, later boolean, edge long, at long, after binary, before binary"
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the minimisers in a list of word hashes, and the hashes of the words that start there."""
-    count = len(words) - GRAM + 1
-    if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = np.zeros(count, np.uint64)
-    for place, factor in enumerate(_FACTORS):
-        grams += words[place : place + count] * factor
-    grams = mixed(grams)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, count))
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, grams[places]
+def _over(join: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """`join` over every `size` neighbouring values; it may meet a value more than once."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = join(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mixed(left * _FACTOR + right)
+
+
+def minimisers(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the `GRAM` words at each position, and the least of every `WINDOW` neighbours.
+
+    Both are empty for texts of fewer than `MIN_WORDS` words. Letters A-Z count in lower case.
+    """
+    words = word_hashes((text or "").encode().lower())
+    if len(words) < MIN_WORDS:
+        return words[:0], words[:0]
+    grams = _over(_chained, words, GRAM)
+    return grams, _over(np.minimum, grams, WINDOW)
+
+
+def _lists(kind: T.ArrayType, found: list[tuple[np.ndarray, ...]]) -> pa.Array:
+    """One list of structs for each tuple of columns."""
+    fields = kind.elementType.fields
+    types = {"bigint": (np.int64, pa.int64()), "boolean": (np.bool_, pa.bool_())}
+    columns = []
+    for place, field in enumerate(fields):
+        plain, arrow = types[field.dataType.simpleString()]
+        columns.append(pa.array(np.concatenate([np.zeros(0, plain), *(row[place] for row in found)]), arrow))
+    sizes = np.cumsum([0, *(len(row[0]) for row in found)])
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, [f.name for f in fields]))
 
 
 @F.arrow_udf(POINTS)
-def suffix_points(texts: pa.Array) -> pa.Array:
-    sizes, places, grams = [0], [], []
+def points_of(texts: pa.Array) -> pa.Array:
+    """The minimisers of each text, and at how many places they stand."""
+    found = []
     for text in texts:
-        at, gram = minimisers(word_hashes((text.as_py() or "").encode().lower()))
-        sizes.append(sizes[-1] + len(at))
-        places.append(at)
-        grams.append(gram.view(np.int64))
-    points = pa.StructArray.from_arrays([np.concatenate([*places, np.zeros(0, np.int64)]), np.concatenate([*grams, np.zeros(0, np.int64)])], ["at", "gram"])
-    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), points)
-
-
-@F.arrow_udf(SUFFIXES)
-def suffixes(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """The words after and before each place, two bytes for a word; those before in reverse."""
-    rows = []
-    for text, at in zip(texts, places, strict=True):
-        codes = word_hashes(text.as_py().encode().lower()).astype(np.uint16)
-        back, size = codes[::-1].tobytes(), len(codes)
-        codes = codes.tobytes()
-        rows.append([
-            {"at": i, "after": codes[2 * i : 2 * (i + MIN_WORDS)], "before": back[2 * (size - i) : 2 * (size - i + MIN_WORDS)]}
-            for i in at.as_py()
-        ])
-    return pa.array(rows, pa.list_(pa.struct([("at", pa.int64()), ("after", pa.binary()), ("before", pa.binary())])))
-
-
-def _common(a: bytes, b: bytes) -> int:
-    """Number of equal words at the start of both."""
-    size = min(len(a), len(b))
-    differ = int.from_bytes(a[:size], "big") ^ int.from_bytes(b[:size], "big")
-    return (8 * size - differ.bit_length()) // 16
-
-
-def _match(a: dict, b: dict) -> list[dict]:
-    """The repeated ranges of two suffixes with their surroundings; `later` marks the second copy."""
-    after, before = _common(a["after"], b["after"]), _common(a["before"], b["before"])
-    if after + before < MIN_WORDS:
-        return []
-    last = max((a["id"], a["at"]), (b["id"], b["at"]))
-    return [
-        {"id": x["id"], "start": x["at"] - before, "end": x["at"] + after, "later": (x["id"], x["at"]) == last}
-        for x in (a, b)
-    ]
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of neighbours among the sorted suffixes of a partition, and its first and last suffix."""
-    schema = pa.schema([
-        ("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("later", pa.bool_()),
-        ("edge", pa.int64()), ("at", pa.int64()), ("after", pa.binary()), ("before", pa.binary()),
-    ])
-    last = None
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            found += _match(last, row) if last else [row | {"edge": 0}]
-            last = row
-        yield pa.RecordBatch.from_pylist(found, schema)
-    if last:
-        yield pa.RecordBatch.from_pylist([last | {"edge": 1}], schema)
-
-
-@F.arrow_udf(T.ArrayType(T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("start", T.LongType()),
-    T.StructField("end", T.LongType()), T.StructField("later", T.BooleanType()),
-])))
-def _across(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("later", pa.bool_())]))
-    return pa.array([_match(a, b) if a else [] for a, b in zip(lefts.to_pylist(), rights.to_pylist(), strict=True)], kind)
+        grams, least = minimisers(text.as_py())
+        if len(grams):
+            chosen = grams == _over(np.maximum, np.pad(least, WINDOW - 1), WINDOW)
+            grams, places = np.unique(grams[chosen], return_counts=True)
+        else:
+            places = np.zeros(0, np.int64)
+        found.append((grams.view(np.int64), places))
+    return _lists(POINTS, found)
+
+
+@F.arrow_udf(WINDOWS)
+def windows_of(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    """The windows of each text that have repeated minimisers only; `again` if the text had the same one before."""
+    found = []
+    for text, known in zip(texts, repeated, strict=True):
+        grams, least = minimisers(text.as_py())
+        if not len(grams):
+            found.append((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)))
+            continue
+        inside = MIN_WORDS - GRAM + 1
+        possible = _over(np.logical_and, np.isin(least.view(np.int64), known.values.to_numpy()), inside - WINDOW + 1)
+        starts = np.flatnonzero(possible)
+        windows = _over(_chained, grams, inside)[starts].view(np.int64)
+        again = np.ones(len(starts), bool)
+        again[np.unique(windows, return_index=True)[1]] = False
+        found.append((starts, windows, again))
+    return _lists(WINDOWS, found)
+
+
+@F.arrow_udf(SPANS)
+def spans_of(starts: pa.Array) -> pa.Array:
+    """The ranges of words that windows with these starts cover; ranges that touch are one."""
+    found = []
+    for row in starts:
+        places = np.sort(row.values.to_numpy())
+        breaks = np.flatnonzero(np.diff(places) > MIN_WORDS)
+        found.append((places[np.r_[0, breaks + 1]], places[np.r_[breaks, -1]] + MIN_WORDS) if len(places) else (places, places))
+    return _lists(SPANS, found)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `spans` and `extra_spans` of the documents with passages of `MIN_WORDS` words found elsewhere too.
 
     Spans are ranges of words (`start`, `end` exclusive), letters A-Z compared in lower case.
-    `extra_spans` leaves out the copy with the smallest key and position, so that removing them keeps
-    one. The key is an integer; documents without key or text have no passages.
+    `extra_spans` covers all copies of a window but the one with the smallest key and position, so that
+    removing them keeps each repeated word in one place. The key is an integer; documents without key or
+    text have no passages.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null and text is not null")
-    points = cut(docs.select("id", F.explode(suffix_points("text")).alias("point")).select("id", "point.*"))
-    repeated = points.groupBy("gram").count().filter("count > 1")
-    places = points.join(repeated, "gram", "left_semi").groupBy("id").agg(F.collect_list("at").alias("places"))
-    rows = docs.join(places, "id").select("id", F.explode(suffixes("text", "places")).alias("suffix")).select("id", "suffix.*")
-    # The order is that of all rows, so that even one very common passage spreads over many tasks.
-    order = ["after", "id", "at"]
-    found = cut(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, RANGES))
-    # Neighbours that two tasks had: the last suffix of one and the first of the next.
-    edge = F.struct("id", "at", "after", "before")
-    borders = found.filter("edge is not null").select(
-        edge.alias("right"), "edge", F.lag(edge).over(Window.orderBy(*order, "edge")).alias("left")
-    ).filter("edge = 0").select(F.explode(_across("left", "right")).alias("x")).select("x.*")
-    matches = found.filter("edge is null").select("id", "start", "end", "later").unionByName(borders)
-    span = F.struct("start", "end")
-    return matches.groupBy("id").agg(
-        _union(F.collect_set(span)).alias("spans"), _union(F.collect_set(F.when(F.col("later"), span))).alias("extra_spans")
-    ).withColumnRenamed("id", key)
-
-
-def _union(spans: Column) -> Column:
-    """Ranges that cover the same words and don't touch."""
-    def add(done: Column, x: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
-        return F.when(last["end"] >= x["start"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(
-            F.concat(done, F.array(x))
-        )
-
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+    points = cut(docs.select("id", F.explode(points_of("text")).alias("point")).select("id", "point.*"))
+    repeated = points.groupBy("gram").agg(F.sum("places").alias("places")).filter("places > 1")
+    known = points.join(repeated, "gram", "left_semi").groupBy("id").agg(F.collect_list("gram").alias("grams"))
+    windows = cut(docs.join(known, "id").select("id", F.explode(windows_of("text", "grams")).alias("x")).select("id", "x.*"))
+    copies = windows.groupBy("window").agg(F.count("*").alias("copies"), F.min("id").alias("first")).filter("copies > 1")
+    # Written first, so that the join can split the rows of a very common window among tasks.
+    copies = cut(copies.select("window", "first"))
+    extra = F.col("again") | (F.col("id") > F.col("first"))
+    return (
+        windows.join(copies, "window").groupBy("id")
+        .agg(F.collect_list("start").alias("starts"), F.collect_list(F.when(extra, F.col("start"))).alias("extra"))
+        .select(F.col("id").alias(key), spans_of("starts").alias("spans"), spans_of("extra").alias("extra_spans"))
+    )
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
