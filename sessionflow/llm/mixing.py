@@ -143,19 +143,21 @@ def mixed_documents(docs: DataFrame, *, text: str = "text", source: str = "sourc
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), _queue(source).alias("queue"), size.alias("size"))
+    # A document's next copy finishes after the whole source has passed once more.
+    lap = F.coalesce(F.try_divide("source_size", "target"), F.lit(0.0))
     mix = (
         mix_sources(sized.select("key", "size", F.col(f"row.{source}").alias("source")),
                     size="size", source="source", key="key", **options)
         .groupBy("key", "queue", "size")
-        .agg(F.max("copies").alias("copies"), F.min("finish").alias("finish"))
+        .agg(F.max("copies").alias("copies"), F.min("finish").alias("finish"), F.max(lap).alias("lap"))
         .filter("copies > 0")
-        .select(F.col("key").alias("mix_key"), F.col("queue").alias("mix_queue"), F.col("size").alias("mix_size"), "copies", "finish")
+        .select(F.col("key").alias("mix_key"), F.col("queue").alias("mix_queue"), F.col("size").alias("mix_size"), "copies", "finish", "lap")
     )
     same = F.col("key").eqNullSafe(F.col("mix_key")) & (F.col("queue") == F.col("mix_queue")) & (F.col("size") == F.col("mix_size"))
     return (
         sized.join(mix, same)
-        .select("row", "finish", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        .orderBy("copy", "finish")
+        .select("row", "finish", "lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
+        .orderBy(F.col("finish") + F.col("epoch") * F.col("lap"))
         .select("row.*")
     )
 
