@@ -18,6 +18,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embedding vectors: vec_id, embedding, label."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, also where `body` uses it inside lambdas."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
