@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # What a Python worker remembers; when full, it starts over, which changes no result.
 KEPT_STATES = 200_000
-KEPT_PIECES = 500_000
+KEPT_PIECES = 100_000
 KEPT_PIECE_CHARS = 40
 DECODED_AT_ONCE = 65_536
 
@@ -45,28 +47,44 @@ class Transducer:
     """Reads the bytes of one piece at a time and emits its token ids.
 
     Ranks must be those of a trained vocabulary: a token ranks after the two that it is merged from.
+    A state is a tuple of paths (last complete token, node of the incomplete one, tokens not emitted yet).
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        # Everything a token can begin with, and the token it is, if it is one.
-        self.beginnings = {token[:end]: None for token in ranks for end in range(1, len(token))} | ranks
-        self.edges: dict[int, tuple[list, list] | None] = {}
+        self.texts = {rank: text for text, rank in ranks.items()}
+        self.start = max(self.texts, default=0) + 1
+        # The tokens as a tree: node << 8 | byte leads to the next node.
+        self.nodes: dict[int, int] = {}
+        self.token_at: list[int | None] = [None]
+        for text, rank in ranks.items():
+            node = 0
+            for byte in text:
+                after = self.nodes.setdefault(node << 8 | byte, len(self.token_at))
+                if after == len(self.token_at):
+                    self.token_at.append(None)
+                node = after
+            self.token_at[node] = rank
+        self.can_grow = bytearray(len(self.token_at))
+        for step in self.nodes:
+            self.can_grow[step >> 8] = 1
+        self.edges: dict[int, tuple[list, list] | None] = {self.start: ([], [])}
         self.forget()
 
     def forget(self) -> None:
-        """Drop all states but the start: one path without tokens."""
-        self.compatible_pairs: dict[tuple[int, int], bool] = {}
-        start = ((None, b"", ()),)
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-
-    def edge_parts(self, token: int, text: bytes) -> tuple[list, list] | None:
+        """Drop all states but the first: one path without tokens."""
+        first = ((self.start, 0, ()),)
+        self.states = [first]
+        self.numbers = {first: 0}
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.compatible_pairs: dict[int, bool] = {}
+
+    def edge_parts(self, token: int) -> tuple[list, list] | None:
         """The parts that stand first and last in a token while the merges build it, each with the
         rank of the merge that takes it up (infinite for the token itself). None if the merges of its
         bytes end in other tokens.
         """
+        text = self.texts[token]
         parts = [text[i : i + 1] for i in range(len(text))]
         first, last = [], []
         while len(parts) > 1:
@@ -80,84 +98,97 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*first, (text, math.inf)], [*last, (text, math.inf)]
 
-    def compatible(self, before: int | None, last_parts: list, token: int, text: bytes) -> bool:
-        """Whether the merges leave `token` whole after the token `before` (None at the start).
+    def compatible(self, before: int, token: int) -> bool:
+        """Whether the merges leave `token` whole after the token `before`.
 
         They do not if two parts that meet at the border are merged before either is taken up on its
         own side. Of equal merges, the leftmost comes first.
         """
-        pair = (before, token)
-        known = self.compatible_pairs.get(pair)
-        if known is None:
-            if token not in self.edges:
-                self.edges[token] = self.edge_parts(token, text)
-            edges, rank_of = self.edges[token], self.ranks.get
-            known = self.compatible_pairs[pair] = edges is not None and not any(
-                (rank := rank_of(left + right)) is not None and rank < left_until and rank <= right_until
-                for left, left_until in last_parts for right, right_until in edges[0]
-            )
-        return known
+        if token not in self.edges:
+            self.edges[token] = self.edge_parts(token)
+        if self.edges[token] is None:
+            return False
+        rank_of = self.ranks.get
+        for left, left_until in self.edges[before][1]:
+            for right, right_until in self.edges[token][0]:
+                rank = rank_of(left + right)
+                if rank is not None and rank < left_until and rank <= right_until:
+                    return False
+        return True
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after `byte`, and the tokens that are certain by then."""
-        paths, read = [], bytes((byte,))
-        for before, partial, pending in self.states[state]:
-            partial += read
-            if partial not in self.beginnings:
+        paths = []
+        for before, node, pending in self.states[state]:
+            node = self.nodes.get(node << 8 | byte)
+            if node is None:
                 continue
-            paths.append((before, partial, pending))
-            token = self.beginnings[partial]
-            if token is not None and self.compatible(
-                before, [] if before is None else self.edges[before][1], token, partial
-            ):
-                paths.append((token, b"", (*pending, token)))
-        agreed = len(os.path.commonprefix([pending for _, _, pending in paths])) if len(paths) > 1 else len(paths[0][2])
-        certain = paths[0][2][:agreed]
-        after = tuple((before, partial, pending[agreed:]) for before, partial, pending in paths) if agreed else tuple(paths)
-        number = self.numbers.get(after)
-        if number is None:
-            number = self.numbers[after] = len(self.states)
-            self.states.append(after)
-            self.moves.append({})
-        return number, certain
-
-    def encode(self, piece: bytes) -> list[int]:
+            if self.can_grow[node]:
+                paths.append((before, node, pending))
+            token = self.token_at[node]
+            if token is not None:
+                pair = before << 32 | token
+                fits = self.compatible_pairs.get(pair)
+                if fits is None:
+                    fits = self.compatible_pairs[pair] = self.compatible(before, token)
+                if fits:
+                    paths.append((token, 0, (*pending, token)))
+        certain = paths[0][2]
+        for _, _, pending in paths[1:]:
+            while certain != pending[: len(certain)]:
+                certain = certain[:-1]
+        if certain:
+            paths = [(before, node, pending[len(certain) :]) for before, node, pending in paths]
+        after = self.numbers.setdefault(tuple(paths), len(self.states))
+        if after == len(self.states):
+            self.states.append(tuple(paths))
+        self.moves[state << 8 | byte] = after, certain
+        return after, certain
+
+    def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece. A piece that is a token itself is that token."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return [whole]
+            return (whole,)
         ids: list[int] = []
-        state = 0
+        state, known = 0, self.moves.get
         for byte in piece:
-            known = self.moves[state].get(byte)
-            if known is None:
-                known = self.moves[state][byte] = self.move(state, byte)
-            state, certain = known
-            ids += certain
-        ids += next(pending for _, partial, pending in self.states[state] if not partial)
-        if len(self.states) > KEPT_STATES or len(self.compatible_pairs) > 10 * KEPT_STATES:
+            state, certain = known(state << 8 | byte) or self.move(state, byte)
+            if certain:
+                ids += certain
+        for _, node, pending in self.states[state]:
+            if node == 0:
+                ids += pending
+        if len(self.states) > KEPT_STATES or len(self.compatible_pairs) > 4 * KEPT_STATES:
             self.forget()
-        return ids
+        return tuple(ids)
 
 
-def encoder(ranks: dict[bytes, int], pattern: str = PIECES):
-    """A function from a whole text to its token ids that remembers the short pieces it has seen."""
-    split, transducer, seen = regex.compile(pattern).findall, Transducer(ranks), {}
+class Pieces(dict):
+    """Token ids by piece: a short piece is encoded when it is first looked up, and kept while it recurs.
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in split(text):
-            found = seen.get(piece)
-            if found is None:
-                found = transducer.encode(piece.encode())
-                if len(piece) <= KEPT_PIECE_CHARS:
-                    if len(seen) >= KEPT_PIECES:
-                        seen.clear()
-                    seen[piece] = found
-            ids += found
+    When full, the pieces become the older ones, of which those still in use come back.
+    """
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.encode_piece = transducer.encode
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece) or self.encode_piece(piece.encode())
+        if len(piece) <= KEPT_PIECE_CHARS:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
         return ids
 
-    return encode
+
+def encoder(ranks: dict[bytes, int], pattern: str = PIECES) -> Callable[[str], list[int]]:
+    """A function from a whole text to its token ids."""
+    split, pieces = regex.compile(pattern).findall, Pieces(Transducer(ranks))
+    return lambda text: list(chain.from_iterable(map(pieces.__getitem__, split(text))))
 
 
 def decoded(ids: Sequence[int], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -168,7 +199,7 @@ def decoded(ids: Sequence[int], tokens: dict[int, bytes]) -> Iterator[str]:
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     for start in range(0, len(ids), DECODED_AT_ONCE):
-        yield decoder.decode(b"".join(tokens.get(i, b"\xff") for i in ids[start : start + DECODED_AT_ONCE]))
+        yield decoder.decode(b"".join(map(tokens.get, ids[start : start + DECODED_AT_ONCE], repeat(b"\xff"))))
     yield decoder.decode(b"", final=True)
 
 
@@ -206,13 +237,31 @@ def tokenized(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> D
     return rows.withColumn("decoded", token_text(F.col("ids"), ranks))
 
 
+def token_digests(text: Column, ranks: dict[bytes, int], pattern: str = PIECES) -> Column:
+    """Number of token ids, SHA-256 of the ids joined by spaces, and SHA-256 of the text they decode to.
+
+    The ids stay in the Python worker, which is much cheaper than to move them through Spark.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenize, tokens = encoder(ranks, pattern), {rank: token for token, rank in ranks.items()}
+        printed = {rank: str(rank) for rank in tokens}
+
+        def row(text: str | None) -> tuple[int, str, str]:
+            ids, whole = tokenize(text or ""), hashlib.sha256()
+            for part in decoded(ids, tokens):
+                whole.update(part.encode())
+            joined = " ".join(map(printed.__getitem__, ids))
+            return len(ids), hashlib.sha256(joined.encode()).hexdigest(), whole.hexdigest()
+
+        for texts in batches:
+            yield pd.DataFrame(map(row, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest.asNondeterministic()(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text they decode to."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    rows = tokenized(documents(spark, data_dir).select("doc_id", "text"), ranks)
-    return rows.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return documents(spark, data_dir).select("doc_id", token_digests(F.col("text"), ranks).alias("_d")).select("doc_id", "_d.*")
