@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.money import balance_change, is_finite, joined_total, total_of
+from sessionflow.functions.money import PARTS, balance_change, is_finite, joined_total, total_of
 from sessionflow.functions.times import (
     NANOS_PER_MILLI,
     local_date_time_nanos,
@@ -107,7 +107,7 @@ def daily_revenue(rows: DataFrame) -> DataFrame:
     """
     change = F.col("change")
     rise, fall = change["sign"] > 0, change["sign"] < 0
-    kept = F.struct(*(F.when(fall, change[part]).otherwise(-change[part]).alias(part) for part in ("exact", "rest")))
+    kept = F.struct(*(F.when(fall, change[part]).otherwise(-change[part]).alias(part) for part in PARTS))
     nothing = F.lit(0.0)
     return (
         rows.select(

@@ -63,7 +63,7 @@ def _slice(col: Column, width: int) -> Column:
     return F.call_function("div", col - F.pmod(col, w), w)
 
 
-def merge_intervals(
+def fold_slices(
     rows: DataFrame,
     keys: Sequence[str],
     start: str,
@@ -71,42 +71,101 @@ def merge_intervals(
     gap: int,
     measures: Sequence[Measure],
 ) -> DataFrame:
-    """Group intervals ``[start, end]`` of each key into sessions.
+    """Fold the intervals of each key that start in one slice of time into a single part.
 
-    Intervals are taken in order of ``start``; one joins the current session when
-    its start is at most ``gap`` after the latest end so far, else it opens a new
-    session. ``start``, ``end`` and ``gap`` are longs in one unit (ms or ns).
-
-    Returns ``keys``, ``start`` (earliest start), ``end`` (latest end) and one
-    column per measure.
+    Returns ``keys``, ``start`` (earliest start), ``end`` (latest end) and the folded measures.
     """
     if gap <= 0:
         raise ValueError("gap must be positive")
     names = [m.name for m in measures]
     if len(set(names)) != len(names) or {start, end} & set(names):
         raise ValueError("measure names must be unique and differ from the time columns")
-    key_cols = [F.col(k) for k in keys]
-    slices = (
+    return (
         rows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-        .groupBy(*key_cols, _slice(F.col(start).cast("long"), gap).alias("_slice"))
+        .groupBy(*[F.col(k) for k in keys], _slice(F.col(start).cast("long"), gap).alias("_slice"))
         .agg(
             F.min(start).alias("_first"),
             F.max(end).alias("_reach"),
             *[m.fold.alias(m.name) for m in measures],
         )
+        .select(*keys, F.col("_first").alias(start), F.col("_reach").alias(end), *names)
     )
-    by_key = Window.partitionBy(*key_cols).orderBy("_slice")
-    reach_before = F.max("_reach").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _numbered(parts: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+    """Adds ``_session``, the number of the session among its key's that each part belongs to."""
+    by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(start)
+    reach_before = F.max(end).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     before = F.col("_reach_before")
-    opens = F.when(before.isNull() | (F.col("_first") - before > F.lit(gap)), 1).otherwise(0)
-    numbered = slices.withColumn("_reach_before", reach_before).withColumn("_opens", opens).withColumn(
+    opens = F.when(before.isNull() | (F.col(start) - before > F.lit(gap)), 1).otherwise(0)
+    return parts.withColumn("_reach_before", reach_before).withColumn("_opens", opens).withColumn(
         "_session", F.sum("_opens").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy(*key_cols, "_session").agg(
-        F.min("_first").alias(start),
-        F.max("_reach").alias(end),
+    ).drop("_reach_before", "_opens")
+
+
+def join_parts(
+    parts: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap: int,
+    measures: Sequence[Measure],
+) -> DataFrame:
+    """Join a key's parts into sessions where their silence is at most ``gap``, merging their measures.
+
+    Parts are folded slices, earlier sessions, or both.
+    """
+    return _numbered(parts, keys, start, end, gap).groupBy(*[F.col(k) for k in keys], "_session").agg(
+        F.min(start).alias("_first"),
+        F.max(end).alias("_reach"),
         *[m.merge(F.col(m.name)).alias(m.name) for m in measures],
-    ).drop("_session")
+    ).select(*keys, F.col("_first").alias(start), F.col("_reach").alias(end), *[m.name for m in measures])
+
+
+def merge_intervals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap: int,
+    measures: Sequence[Measure],
+) -> DataFrame:
+    """Group intervals ``[start, end]`` of each key into sessions.
+
+    Intervals are taken in order of ``start``; one joins the current session when
+    its start is at most ``gap`` after the latest end so far, else it opens a new
+    session. ``start``, ``end`` and ``gap`` are longs in one unit (ms or ns).
+
+    Returns ``keys``, ``start`` (earliest start), ``end`` (latest end) and one
+    column per measure.
+    """
+    return join_parts(fold_slices(rows, keys, start, end, gap, measures), keys, start, end, gap, measures)
+
+
+def label_events(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: int,
+    start: str = "start",
+    end: str = "end",
+) -> DataFrame:
+    """Every event with the ``start`` and ``end`` of the session it belongs to.
+
+    All events of a key in one slice of time share a session. So the events are joined, on key and
+    slice, with a table of one row per key and non-empty slice: a key that holds much of the data
+    spreads over as many tasks as it has slices, and its events are never sorted in one place.
+    Events without a key or time belong to no session and are left out.
+    """
+    sliced = events.withColumn("_slice", _slice(F.col(time).cast("long"), gap))
+    slices = sliced.groupBy(*[F.col(k) for k in keys], "_slice").agg(F.min(time).alias("_first"), F.max(time).alias("_reach"))
+    session = Window.partitionBy(*[F.col(k) for k in keys], "_session")
+    bounds = _numbered(slices.where(F.col("_slice").isNotNull()), keys, "_first", "_reach", gap).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_slice").alias("_own_slice"),
+        F.min("_first").over(session).alias(start), F.max("_reach").over(session).alias(end),
+    )
+    same = [F.col(k) == F.col(f"_{k}") for k in keys] + [F.col("_slice") == F.col("_own_slice")]
+    return sliced.join(bounds, same).select(*events.columns, start, end)
 
 
 def sessionize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings, new_run_dir
 from sessionflow.functions.keys import KEY, key_from_transaction, session_id
-from sessionflow.functions.money import joined_total, money_total, split, split_total
+from sessionflow.functions.money import PARTS_TYPE, joined_total, money_total, split, split_total
 from sessionflow.functions.times import millis_to_timestamp, utc_date
 from sessionflow.operators.compact import compact_sessions, finish_compact
 from sessionflow.operators.reports import (
@@ -22,7 +22,7 @@ from sessionflow.operators.reports import (
     player_summary,
     retention_cohorts,
 )
-from sessionflow.operators.sessionize import Measure, count, largest, merge_intervals, sessionize, total
+from sessionflow.operators.sessionize import Measure, count, label_events, largest, merge_intervals, sessionize, total
 from sessionflow.operators.transactions import (
     first_deliveries,
     flatten,
@@ -197,6 +197,23 @@ def custom_session_aggregate(
     )
 
 
+def sessionized_transactions(
+    spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()
+) -> DataFrame:
+    """Every winning transaction with the session it belongs to, to trace a session's totals to its events.
+
+    One row per transaction that :func:`game_sessions` counts, repeated rows included; ``window_start``,
+    ``window_end`` and ``session_id`` are those of its session.
+    """
+    labelled = label_events(winning_events(spark, data_dir), KEY, "t", settings.gap_ms)
+    return labelled.select(
+        "tx_id", *KEY, "amount", "ts", "arrived_at",
+        millis_to_timestamp("start").alias("window_start"),
+        millis_to_timestamp("end").alias("window_end"),
+        session_id().alias("session_id"),
+    )
+
+
 def late_transactions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
     """Wins that arrived more than the retention after their event time.
 
@@ -266,4 +283,6 @@ def sliced_backfill_sessions(
     work_dir = work_dir or new_run_dir(spark, "sliced-backfill")
     day_table = f"{work_dir}/day_sessions"
     backfill_days(spark, data_dir, day_table, settings=settings)
-    return stitch_days(spark.read.parquet(day_table), settings)
+    columns = "sid string, userId string, gameId string, start long, end long, total_wins long"
+    days = spark.read.schema(f"{columns}, total_win_amount {PARTS_TYPE}").parquet(day_table)
+    return stitch_days(days, settings)

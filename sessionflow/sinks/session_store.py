@@ -17,9 +17,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.config import MONEY_TYPE, new_run_dir
+from sessionflow.config import new_run_dir
 from sessionflow.functions.keys import KEY
-from sessionflow.functions.money import split, split_total
+from sessionflow.functions.money import PARTS_TYPE, split, split_total
 from sessionflow.functions.times import NANOS_PER_MILLI
 from sessionflow.operators.pieces import usable_pieces, winning_amount
 from sessionflow.operators.sessionize import merge_intervals, total
@@ -28,7 +28,7 @@ from sessionflow.sinks.files import write_table
 #: All versions of a store use the same number.
 BUCKETS = 16
 
-_MONEY = f"struct<exact: {MONEY_TYPE}, rest: double>"
+_MONEY = PARTS_TYPE
 _SCHEMA = (
     f"sid string, userId string, gameId string, start_ns long, end_ns long, win {_MONEY}, wager {_MONEY}, "
     "wins long, wagers long"

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.config import SessionSettings
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.functions.money import balance_change
+from sessionflow.functions.money import PARTS, balance_change
 from sessionflow.functions.times import NANOS_PER_MILLI, millis_to_timestamp
 from sessionflow.operators import ledger
 from sessionflow.operators.transactions import flatten, late_arrivals, wins, with_event_millis
@@ -96,7 +96,7 @@ def full_changes(ledger_rows: DataFrame, settings: SessionSettings) -> DataFrame
     """Changelog of full sessions from ledger rows, keeping state until the input ends."""
     usable = ledger.usable(ledger_rows)
     change = F.col("_change")
-    amount = F.coalesce(change["exact"].cast("string"), change["rest"].cast("string"))
+    amount = F.coalesce(*[change[part].cast("string") for part in PARTS])
     events = usable.select(
         F.col("session").alias("sid"), F.col("userId").cast("string").alias("userId"),
         F.col("gameId").cast("string").alias("gameId"), "event_ns",

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sessionflow.functions.money import exact_sum
+from sessionflow.operators.sessionize import label_events
 from sessionflow.plans import compact, compact_sql
+from sessionflow.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows, duckdb_frame
 
 EXACT = [
@@ -60,6 +63,35 @@ def test_distinct_players_within_five_percent(spark, medium_dir):
         assert abs(got[g] - n) <= 0.05 * n
 
 
+def test_transactions_carry_their_session(spark, medium_dir):
+    labelled = compact.sessionized_transactions(spark, medium_dir)
+    identity = ["sid", "userId", "gameId", "window_start", "window_end", "session_id"]
+    totals = labelled.groupBy(*identity).agg(exact_sum("amount").alias("total_win_amount"), F.count("tx_id").alias("total_wins"))
+    sessions = compact.sessions_of_wins(spark, medium_dir)
+    assert totals.exceptAll(sessions).count() == 0 and sessions.exceptAll(totals).count() == 0
+
+
+def test_labelling_keeps_repeated_rows_and_a_hot_key_spreads(spark):
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i * 7 % 5_000, i) for i in range(3_000)] + [("hot", 0, 0), (None, 5, -1)]
+    events = spark.createDataFrame(rows, "key string, t long, start long").withColumnRenamed("start", "n")
+    found = label_events(events, ["key"], "t", 10).collect()
+    assert len(found) == 3_001
+    times = {}
+    for key, t, _ in rows:
+        times.setdefault(key, set()).add(t)
+    for row in found:
+        inside = [t for t in times[row.key] if row.start <= t <= row.end]
+        assert row.start <= row.t <= row.end and {row.start, row.end} <= set(inside)
+        assert all(b - a <= 10 for a, b in zip(sorted(inside), sorted(inside)[1:]))
+        assert not any(0 < row.start - t <= 10 or 0 < t - row.end <= 10 for t in times[row.key])
+
+
+def test_backfill_without_countable_rows_is_empty(spark, tmp_path):
+    path = tmp_path / "game_transactions.parquet"
+    spark.createDataFrame([], SCHEMAS["game_transactions"]).write.parquet(str(path))
+    assert compact.sliced_backfill_sessions(spark, str(tmp_path)).count() == 0
+
+
 def test_custom_aggregate_folds_and_merges(spark, medium_dir):
     out = compact.custom_session_aggregate(spark, medium_dir)
     base = compact.game_sessions(spark, medium_dir)

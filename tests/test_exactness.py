@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings
-from sessionflow.functions.money import exact_sum
+from sessionflow.functions.money import balance_change, exact_sum, joined
 from sessionflow.functions.times import local_date_time_nanos
 from sessionflow.operators.compact import compact_sessions
+from sessionflow.operators.ledger import full_sessions, usable
 from sessionflow.operators.transactions import wins
 from sessionflow.sinks import jdbc
 from sessionflow.sources.json_lines import parse_line
 from sessionflow.sources.topic import decode_transactions
-from sessionflow.streaming.jobs import compact_changes
+from sessionflow.streaming.jobs import compact_changes, run_full_session_stream
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -29,6 +30,7 @@ def test_date_times_end_where_the_text_ends(spark):
 
 @pytest.mark.parametrize(("amounts", "expected"), [
     ([0.1] * 10, 1.0), ([1e-19, 1e-19], 2e-19), ([1e20, 5.0], 1e20), ([1e300], 1e300), ([None], None),
+    ([1.5e9 + 0.1, 0.2, 0.1], 1500000000.4), ([2.0**53, 1.0, 1.0], 2.0**53 + 2), ([4e21] * 3 + [0.5], 1.2e22),
 ])
 def test_sums_are_exact_and_take_any_finite_amount(spark, amounts, expected):
     events = spark.createDataFrame([("s", "u", "g", 1, a) for a in amounts], "sid string, userId string, gameId string, t long, amount double")
@@ -36,6 +38,22 @@ def test_sums_are_exact_and_take_any_finite_amount(spark, amounts, expected):
     assert compact_sessions(events, 10).first().total_win_amount == expected
 
 
+def test_changes_of_large_balances_are_exact(spark, tmp_path):
+    balances = [(1_500_000_000.1, 1_500_000_000.3), (1_500_000_000.3, 1_500_000_000.1), (0.1, 0.3), (5e9, 0.25), (1e300, 3e300)]
+    rows = spark.createDataFrame(balances, "a double, b double").select(balance_change(F.col("a"), F.col("b")).alias("c"))
+    changes = [(r.sign, r.amount) for r in rows.select("c.sign", joined(F.col("c")).alias("amount")).collect()]
+    assert changes == [(1, 0.2), (-1, 0.2), (1, 0.2), (-1, 4999999999.75), (1, 2e300)]
+    ledger = [(i, "s", 1, 2, "2025-03-04T10:11:12", 1.0, a, b) for i, (a, b) in enumerate(balances[:3])]
+    schema = ("tx_id long, session string, userId int, gameId int, date string, amount double, "
+              "balanceBefore double, balanceAfter double")
+    frame = spark.createDataFrame(ledger, schema)
+    batch = full_sessions(usable(frame), SessionSettings().gap_ms).first()
+    frame.write.parquet(str(tmp_path / "in"))
+    streamed = run_full_session_stream(spark, str(tmp_path / "in"), str(tmp_path / "job")).first()
+    assert (batch.total_winning_amount, batch.total_wagering_amount) == (0.4, 0.2)
+    assert streamed == batch
+
+
 def test_odd_json_lines_get_a_reason():
     # Made up for the test: nesting and digits far beyond any real line.
     assert parse_line("[" * 100_000)[0] == "malformed"
