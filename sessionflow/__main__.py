@@ -38,6 +38,7 @@ JOBS = {
     "player_retention_cohorts": compact.player_retention_cohorts,
     "sliced_backfill_sessions": compact.sliced_backfill_sessions,
     "late_transactions": compact.late_transactions,
+    "sessionized_transactions": compact.sessionized_transactions,
     "game_sessions_full": full.game_sessions_full,
     "game_revenue_daily": full.game_revenue_daily,
     "ledger_validation": full.ledger_validation,
