@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import math
 import os
@@ -32,7 +33,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # What a Python worker remembers; when full, it starts over, which changes no result.
 KEPT_STATES = 200_000
-KEPT_PIECES = 100_000
+KEPT_PIECES = 200_000
 KEPT_PIECE_CHARS = 40
 DECODED_AT_ONCE = 65_536
 
@@ -98,8 +99,16 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*first, (text, math.inf)], [*last, (text, math.inf)]
 
+    def follows(self, token: int, before: int) -> bool:
+        """Whether the merges leave `token` whole after the token `before`."""
+        pair = before << 32 | token
+        known = self.compatible_pairs.get(pair)
+        if known is None:
+            known = self.compatible_pairs[pair] = self.compatible(before, token)
+        return known
+
     def compatible(self, before: int, token: int) -> bool:
-        """Whether the merges leave `token` whole after the token `before`.
+        """The same, worked out from the parts at the border.
 
         They do not if two parts that meet at the border are merged before either is taken up on its
         own side. Of equal merges, the leftmost comes first.
@@ -126,13 +135,8 @@ class Transducer:
             if self.can_grow[node]:
                 paths.append((before, node, pending))
             token = self.token_at[node]
-            if token is not None:
-                pair = before << 32 | token
-                fits = self.compatible_pairs.get(pair)
-                if fits is None:
-                    fits = self.compatible_pairs[pair] = self.compatible(before, token)
-                if fits:
-                    paths.append((token, 0, (*pending, token)))
+            if token is not None and self.follows(token, before):
+                paths.append((token, 0, (*pending, token)))
         certain = paths[0][2]
         for _, _, pending in paths[1:]:
             while certain != pending[: len(certain)]:
@@ -145,6 +149,15 @@ class Transducer:
         self.moves[state << 8 | byte] = after, certain
         return after, certain
 
+    def end(self, state: int, byte: int) -> tuple[int, ...]:
+        """The tokens not emitted yet if `byte` is the piece's last: those of the path that ends with it."""
+        for before, node, pending in self.states[state]:
+            node = self.nodes.get(node << 8 | byte)
+            token = None if node is None else self.token_at[node]
+            if token is not None and self.follows(token, before):
+                return (*pending, token)
+        raise ValueError("the vocabulary lacks a byte")
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece. A piece that is a token itself is that token."""
         whole = self.ranks.get(piece)
@@ -152,13 +165,11 @@ class Transducer:
             return (whole,)
         ids: list[int] = []
         state, known = 0, self.moves.get
-        for byte in piece:
+        for byte in piece[:-1]:
             state, certain = known(state << 8 | byte) or self.move(state, byte)
             if certain:
                 ids += certain
-        for _, node, pending in self.states[state]:
-            if node == 0:
-                ids += pending
+        ids += self.end(state, piece[-1])
         if len(self.states) > KEPT_STATES or len(self.compatible_pairs) > 4 * KEPT_STATES:
             self.forget()
         return tuple(ids)
@@ -255,8 +266,13 @@ def token_digests(text: Column, ranks: dict[bytes, int], pattern: str = PIECES)
             joined = " ".join(map(printed.__getitem__, ids))
             return len(ids), hashlib.sha256(joined.encode()).hexdigest(), whole.hexdigest()
 
-        for texts in batches:
-            yield pd.DataFrame(map(row, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        # Nothing here forms cycles, and looking for some would walk over all kept pieces and states.
+        gc.disable()
+        try:
+            for texts in batches:
+                yield pd.DataFrame(map(row, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        finally:
+            gc.enable()
 
     return digest.asNondeterministic()(text)
 
