@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionflow.sinks.files import read_written
 from sessionflow.sources import json_lines, topic
 from sessionflow.sources.tables import read_stream_table
 
+TOPIC_SCHEMA = ("topic string, partition int, offset long, ts timestamp, schema_id int, sid string, userId string, "
+                "gameId string, amount double")
+JSON_SCHEMA = "file_name string, line_no long, sid string, userId string, gameId string, amount double, ts timestamp"
 TOPIC_ACCEPTED = ["topic", "partition", "offset", "ts", "schema_id", "sid", "userId", "gameId", "amount"]
 JSON_ACCEPTED = ["file_name", "line_no", "sid", "userId", "gameId", "amount", "ts"]
 
@@ -73,9 +77,9 @@ def json_files_as_lines(spark: SparkSession, path: str, max_files_per_trigger: i
     )
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table, without the batch partition column."""
-    return spark.read.parquet(path).drop("batch")
+def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A landed table, without the batch partition column; empty before the first batch."""
+    return read_written(spark, path, schema).drop("batch")
 
 
 def run_topic_landing(spark: SparkSession, source_dir: str, registry: DataFrame, work_dir: str,
@@ -88,7 +92,7 @@ def run_topic_landing(spark: SparkSession, source_dir: str, registry: DataFrame,
     messages = read_stream_table(spark, source_dir, "transaction_messages", files_per_batch)
     land_topic(messages, registry, f"{work_dir}/accepted", f"{work_dir}/rejects",
                f"{work_dir}/checkpoint").awaitTermination()
-    return read_landed(spark, f"{work_dir}/accepted")
+    return read_landed(spark, f"{work_dir}/accepted", TOPIC_SCHEMA)
 
 
 def run_json_landing(spark: SparkSession, source_dir: str, work_dir: str,
@@ -96,4 +100,4 @@ def run_json_landing(spark: SparkSession, source_dir: str, work_dir: str,
     """Land line files (``file_name, line_no, value`` parquet) under ``source_dir``; returns accepted lines."""
     lines = read_stream_table(spark, source_dir, "transaction_json_lines", files_per_batch)
     land_json_lines(lines, f"{work_dir}/accepted", f"{work_dir}/rejects", f"{work_dir}/checkpoint").awaitTermination()
-    return read_landed(spark, f"{work_dir}/accepted")
+    return read_landed(spark, f"{work_dir}/accepted", JSON_SCHEMA)

@@ -10,6 +10,7 @@ new checkpoint replays the whole input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from sessionflow.functions.money import PARTS, balance_change
 from sessionflow.functions.times import NANOS_PER_MILLI, millis_to_timestamp
 from sessionflow.operators import ledger
 from sessionflow.operators.transactions import flatten, late_arrivals, wins, with_event_millis
-from sessionflow.sinks.files import write_table
+from sessionflow.sinks.files import read_written, write_table
 from sessionflow.sources.tables import read_stream_table
 from sessionflow.streaming.state import latest_per_identity, sessionize_changes
 
@@ -140,9 +141,12 @@ def write_late_rows(flat: DataFrame, settings: SessionSettings, late_dir: str, c
     )
 
 
-def read_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """The changelog table, with ``seq`` as a long."""
-    return spark.read.parquet(changelog_dir).withColumn("seq", F.col("seq").cast("long"))
+def read_changelog(spark: SparkSession, changelog_dir: str,
+                   measures: Sequence[tuple[str, str]] = COMPACT_MEASURES) -> DataFrame:
+    """The changelog table, with ``seq`` as a long; empty before the first batch."""
+    texts = [*KEY, "op", *(name for name, _ in measures)]
+    schema = ", ".join([f"{name} string" for name in texts] + ["start long", "end long", "seq long"])
+    return read_written(spark, changelog_dir, schema)
 
 
 def compact_changelog_rows(changes: DataFrame) -> DataFrame:
@@ -255,5 +259,5 @@ def run_full_session_stream(
     ]
     for q in queries:
         q.awaitTermination()
-    sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog"))
+    sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog", FULL_MEASURES))
     return write_table(sessions, output) if output else sessions

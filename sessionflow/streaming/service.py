@@ -16,6 +16,7 @@ from sessionflow.config import SessionSettings
 from sessionflow.functions.avro import encode_record, frame
 from sessionflow.functions.keys import KEY
 from sessionflow.functions.times import event_millis
+from sessionflow.sinks.files import read_written
 from sessionflow.sinks.topic import session_key
 from sessionflow.sources import topic
 from sessionflow.sources.tables import read_stream_table
@@ -112,5 +113,5 @@ def run_service(
     ]
     for q in queries:
         q.awaitTermination()
-    records = spark.read.parquet(f"{work_dir}/published").withColumn("seq", F.col("seq").cast("long"))
+    records = read_written(spark, f"{work_dir}/published", "key binary, value binary, topic string, seq long")
     return compacted(records)

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings
-from sessionflow.streaming import jobs
+from sessionflow.streaming import ingest, jobs
 
 SCHEMA = ("tx_id long, TransactionKey struct<session_id:string,userId:string,gameId:string>, "
           "amount double, ts timestamp, arrived_at timestamp")
@@ -95,3 +95,13 @@ def test_full_stream_equals_batch(spark, tmp_path, files_per_batch):
     batch = ledger.full_sessions(ledger.usable(df), SessionSettings().gap_ms)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(f"{work}/rejects").count() == 2
+
+
+def test_streams_without_files_give_empty_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    src, nothing = str(tmp_path / "in"), "schema_id int, subject string, version int, schema string"
+    registry = spark.createDataFrame([], nothing)
+    assert jobs.run_compact_session_stream(spark, src, str(tmp_path / "a"), SMALL).count() == 0
+    assert jobs.run_full_session_stream(spark, src, str(tmp_path / "b"), SMALL).count() == 0
+    assert ingest.run_topic_landing(spark, src, registry, str(tmp_path / "c")).count() == 0
+    assert ingest.run_json_landing(spark, src, str(tmp_path / "d")).count() == 0
