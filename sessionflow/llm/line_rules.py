@@ -16,8 +16,9 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-#: A line of prose ends a sentence or a clause, or at least holds one mark inside.
-PUNCTUATION = r"""[.!?…。！？:;,]"""
+#: A line of prose ends a sentence or a clause, or at least holds one mark inside: any script's marks,
+#: less signs that also stand in menus, codes and links. Thai and Lao write sentences without marks.
+PUNCTUATION = r"""[\p{Po}&&[^#%&*@/\\'"·•]]|\p{IsThai}|\p{IsLao}"""
 #: Menus and breadcrumbs: short entries between separators.
 NAVIGATION = r"(?:[|»›•·][^|»›•·]*){2}|(?i)^\s*(?:home|menu|skip to (?:main )?content|next|previous|back to top)\s*$"
 #: Phrases of site furniture.
