@@ -16,9 +16,11 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-#: A line of prose ends a sentence or a clause, or at least holds one mark inside: any script's marks,
-#: less signs that also stand in menus, codes and links. Thai and Lao write sentences without marks.
-PUNCTUATION = r"""[\p{Po}&&[^#%&*@/\\'"·•]]|\p{IsThai}|\p{IsLao}"""
+#: A line of prose ends a sentence or a clause, or at least holds one mark inside.
+PUNCTUATION = r"""[.!?…。！？:;,]"""
+#: The marks of all other scripts, less signs that also stand in menus, codes and links; and letters of
+#: Thai and Lao, which write sentences without marks. Only lines without a common mark are held against it.
+OTHER_PUNCTUATION = r"""[\p{Po}\u0E00-\u0EFF&&[^#%&*@/\\'"·•]]"""
 #: Menus and breadcrumbs: short entries between separators.
 NAVIGATION = r"(?:[|»›•·][^|»›•·]*){2}|(?i)^\s*(?:home|menu|skip to (?:main )?content|next|previous|back to top)\s*$"
 #: Phrases of site furniture.
@@ -32,7 +34,7 @@ BOILERPLATE = (
 def line_failure(line: Column) -> Column:
     """The first rule that a line breaks: punctuation, navigation or boilerplate; null if none."""
     return (
-        F.when(~line.rlike(PUNCTUATION), "punctuation")
+        F.when(~line.rlike(PUNCTUATION) & ~line.rlike(OTHER_PUNCTUATION), "punctuation")
         .when(line.rlike(NAVIGATION), "navigation")
         .when(line.rlike(BOILERPLATE), "boilerplate")
     )
