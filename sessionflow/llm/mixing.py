@@ -7,6 +7,7 @@ their weights; sorting by finish time interleaves them, and the mix ends where i
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +135,23 @@ def _last_within(rows: DataFrame, share: float, parts: int, repeats: int) -> Col
     return F.struct(F.lit(finish).alias("finish"), F.lit(place).alias("place"))
 
 
+def written_place(docs: DataFrame) -> Column:
+    """A value that rises in the order in which the rows of `docs` were written as Parquet.
+
+    Reading a table deals its files to tasks by size, so that their order is only kept in their names. For
+    rows that don't come straight from files it is the order in which they are computed.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        part, piece, row = F.lit("0"), F.lit("0"), F.monotonically_increasing_id()
+    else:
+        part, piece = (F.regexp_extract("_metadata.file_name", name, 1) for name in (r"^part-(\d+)", r"-c(\d+)\."))
+        row = F.col("_metadata.row_index")
+    number = lambda digits: F.coalesce(digits.try_cast("long"), F.lit(0))
+    return F.struct(number(part).alias("part"), number(piece).alias("piece"), row.alias("row"))
+
+
 def mixed_documents(docs: DataFrame, *, text: str = "text", source: str = "source", key: str = "doc_id",
                     **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, all sources interleaved by finish time.
@@ -156,8 +174,8 @@ def mixed_documents(docs: DataFrame, *, text: str = "text", source: str = "sourc
     same = F.col("key").eqNullSafe(F.col("mix_key")) & (F.col("queue") == F.col("mix_queue")) & (F.col("size") == F.col("mix_size"))
     return (
         sized.join(mix, same)
-        .select("row", "finish", "lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
-        .orderBy(F.col("finish") + F.col("epoch") * F.col("lap"))
+        .select("row", "key", "queue", "finish", "lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
+        .orderBy(F.col("finish") + F.col("epoch") * F.col("lap"), "queue", F.xxhash64("key", f"row.{text}"), "epoch")
         .select("row.*")
     )
 

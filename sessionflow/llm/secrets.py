@@ -2,13 +2,14 @@
 
 Assignments to secret names, access key ids and long hex strings count by themselves. Other login
 names, random-looking tokens and endpoints are weak: one is reported only if a complementary part lies
-within the same scope, `SCOPE` characters of text around it.
+within the same scope, `SCOPE` characters of text around it. Parts that overlap are one thing and don't
+support each other, and what stands in an address is part of its path unless a parameter names it as a key.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ SCOPE = 300
 KINDS = ("assign", "access", "hex", "login", "random", "endpoint")
 #: What must be near a weak part of each kind for it to count.
 COMPLEMENTS = {
-    "login": ("assign", "hex", "random"),
+    "login": ("assign", "digest", "random"),
     "random": ("access", "login", "endpoint"),
-    "endpoint": ("assign", "hex", "random"),
+    "endpoint": ("assign", "digest", "random"),
 }
 
 ASSIGN = re.compile(
@@ -37,7 +38,10 @@ LOGIN = re.compile(
     r"""(?:client_?id|access_?key_?id|user_?name|account|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{4,}""", re.ASCII | re.IGNORECASE
 )
 RANDOM = re.compile(r"[A-Za-z0-9+/]{32,}={0,2}")
-ENDPOINT = re.compile(r"https?://[^\s\"'<>]{4,}")
+ADDRESS = re.compile(r"https?://[^\s\"'<>]{4,}")
+KEY_PARAMETER = re.compile(r"[?&;#][\w.-]*(?:key|token|secret|sig|signature|auth|pass|password|credential)=$", re.ASCII | re.IGNORECASE)
+#: So many characters before a value are searched for the name of its parameter.
+NAME_LENGTH = 60
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
@@ -49,35 +53,51 @@ def _looks_random(token: str) -> bool:
     return any(map(str.isdigit, token)) and any(map(str.isupper, token)) and any(map(str.islower, token))
 
 
+def _outside(spans: list[tuple[int, int]], addresses: list[tuple[int, int]], text: str) -> list[tuple[int, int]]:
+    """The ranges that are not part of an address, or are the value of one of its parameters for keys."""
+    def free(span: tuple[int, int]) -> bool:
+        after = bisect_right(addresses, span[0], key=lambda address: address[0])
+        inside = after > 0 and span[0] < addresses[after - 1][1]
+        return not inside or KEY_PARAMETER.search(text[max(0, span[0] - NAME_LENGTH) : span[0]]) is not None
+
+    return [span for span in spans if free(span)]
+
+
 def find_parts(text: str) -> dict[str, list[tuple[int, int]]]:
-    """Ranges of characters by kind, weak ones included, each list in order."""
+    """Ranges of characters by kind, weak ones included, each list in order.
+
+    `digest` has the hex strings that can support a weak part. An endpoint ends before its parameters.
+    """
     lower = text.lower()
+    addresses = [m.span() for m in ADDRESS.finditer(text)]
     parts = {
         "assign": [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         if any(name in lower for name in ASSIGN_NAMES) else [],
         "access": [m.span() for m in ACCESS.finditer(text)],
         "hex": [m.span() for m in HEX.finditer(text)],
-        "random": [m.span() for m in RANDOM.finditer(text) if _looks_random(m[0])],
-        "endpoint": [m.span() for m in ENDPOINT.finditer(text)],
+        "random": _outside([m.span() for m in RANDOM.finditer(text) if _looks_random(m[0])], addresses, text),
+        "endpoint": [(start, start + len(text[start:end].partition("?")[0])) for start, end in addresses],
         "login": [],
     }
+    parts["digest"] = _outside(parts["hex"], addresses, text)
     if any(parts[kind] for kind in COMPLEMENTS["login"]):
         parts["login"] = [m.span() for m in LOGIN.finditer(text)]
     return parts
 
 
 def _near(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
-    """Whether one of the other ranges, which are in order and don't overlap, starts or ends within the scope."""
-    first = bisect_left(others, span[0] - SCOPE, key=lambda other: other[1])
-    return first < len(others) and others[first][0] <= span[1] + SCOPE
+    """Whether one of the other ranges, which are in order and don't overlap, lies beside this one within the scope."""
+    left = bisect_right(others, span[0], key=lambda other: other[1])
+    right = bisect_left(others, span[1], key=lambda other: other[0])
+    return (left > 0 and others[left - 1][1] >= span[0] - SCOPE) or (right < len(others) and others[right][0] <= span[1] + SCOPE)
 
 
 def link_parts(parts: dict[str, list[tuple[int, int]]]) -> list[tuple[str, int, int]]:
     """All strong ranges, and the weak ones that have a complement in their scope, by start and kind."""
     found = [
         (start, KINDS.index(kind), end)
-        for kind, spans in parts.items()
-        for start, end in spans
+        for kind in KINDS
+        for start, end in parts[kind]
         if kind not in COMPLEMENTS or any(_near((start, end), parts[other]) for other in COMPLEMENTS[kind])
     ]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
