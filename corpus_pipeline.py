@@ -1,7 +1,7 @@
 """From raw documents to sharded training data: the corpus operators in sequence.
 
 Every stage takes (spark, docs, data_dir) and returns the documents it keeps, with the columns of
-`docs`; the last adds each document's `shard`.
+`docs`; the last adds each document's `shard` and its place in the mix.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm.common import cut, documents
 from sessionflow.llm.contamination import remove_passages
 from sessionflow.llm.languages import known_languages
-from sessionflow.llm.mixing import mixed_documents
+from sessionflow.llm.mixing import mixed_documents, written_place
 from sessionflow.llm.near_copies import drop_near_copies
 from sessionflow.llm.sharding import jump_shard
 
@@ -41,8 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the `shard` that each document's id belongs to."""
-    return docs.withColumn("shard", jump_shard(F.col("doc_id"), SHARDS))
+    """Add the `shard` that each document's id belongs to, and `mix_place`, which sorts a shard as it was mixed."""
+    return docs.withColumns({"shard": jump_shard(F.col("doc_id"), SHARDS), "mix_place": written_place(docs)})
 
 
 STAGES = [
