@@ -92,7 +92,7 @@ def fold_slices(
     )
 
 
-def _numbered(parts: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+def number_sessions(parts: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
     """Adds ``_session``, the number of the session among its key's that each part belongs to."""
     by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(start)
     reach_before = F.max(end).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
@@ -115,7 +115,7 @@ def join_parts(
 
     Parts are folded slices, earlier sessions, or both.
     """
-    return _numbered(parts, keys, start, end, gap).groupBy(*[F.col(k) for k in keys], "_session").agg(
+    return number_sessions(parts, keys, start, end, gap).groupBy(*[F.col(k) for k in keys], "_session").agg(
         F.min(start).alias("_first"),
         F.max(end).alias("_reach"),
         *[m.merge(F.col(m.name)).alias(m.name) for m in measures],
@@ -160,7 +160,7 @@ def label_events(
     sliced = events.withColumn("_slice", _slice(F.col(time).cast("long"), gap))
     slices = sliced.groupBy(*[F.col(k) for k in keys], "_slice").agg(F.min(time).alias("_first"), F.max(time).alias("_reach"))
     session = Window.partitionBy(*[F.col(k) for k in keys], "_session")
-    bounds = _numbered(slices.where(F.col("_slice").isNotNull()), keys, "_first", "_reach", gap).select(
+    bounds = number_sessions(slices.where(F.col("_slice").isNotNull()), keys, "_first", "_reach", gap).select(
         *[F.col(k).alias(f"_{k}") for k in keys], F.col("_slice").alias("_own_slice"),
         F.min("_first").over(session).alias(start), F.max("_reach").over(session).alias(end),
     )

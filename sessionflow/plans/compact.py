@@ -12,6 +12,7 @@ from sessionflow.functions.keys import KEY, key_from_transaction, session_id
 from sessionflow.functions.money import PARTS_TYPE, joined_total, money_total, split, split_total
 from sessionflow.functions.times import millis_to_timestamp, utc_date
 from sessionflow.operators.compact import compact_sessions, finish_compact
+from sessionflow.operators.play import peak_players, session_streaks
 from sessionflow.operators.reports import (
     approx_players_per_game,
     daily_game_summary,
@@ -214,6 +215,28 @@ def sessionized_transactions(
     )
 
 
+def session_win_streaks(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """The longest run of wins and the longest run without a win in every session.
+
+    Sessions are those of :func:`session_signed_totals`, so amounts of any sign extend them.
+    """
+    events = with_event_millis(usable(flatten(read_table(spark, data_dir, "game_transactions"))))
+    streaks = session_streaks(events, KEY, "t", settings.gap_ms, ["ts", "tx_id", "amount"], F.col("amount") > 0)
+    return streaks.select(
+        *KEY,
+        millis_to_timestamp("start").alias("window_start"),
+        millis_to_timestamp("end").alias("window_end"),
+        session_id().alias("session_id"),
+        F.col("longest_streak").alias("longest_win_streak"),
+        F.col("longest_other_streak").alias("longest_winless_streak"),
+    )
+
+
+def peak_concurrent_players(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Players a day and the most in play at the same moment, to size the platform."""
+    return peak_players(sessionize(winning_events(spark, data_dir), KEY, "t", settings.gap_ms, []))
+
+
 def late_transactions(spark: SparkSession, data_dir: str, settings: SessionSettings = SessionSettings()) -> DataFrame:
     """Wins that arrived more than the retention after their event time.
 

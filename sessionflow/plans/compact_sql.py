@@ -208,3 +208,51 @@ SELECT 'stream_only' AS side, x.sid, x.userId, x.gameId, x.window_start, x.windo
        x.total_win_amount, x.total_wins
 FROM s x WHERE NOT EXISTS (SELECT 1 FROM b y WHERE {_SAME})
 """
+
+# Runs of wins and of other events per session, numbered event by event.
+SESSION_WIN_STREAKS_SQL = """
+WITH tx AS (
+  SELECT tx_id, TransactionKey.session_id AS sid, TransactionKey.userId AS userId,
+         TransactionKey.gameId AS gameId, amount, ts, epoch_us(ts) // 1000 AS t, amount > 0 AS won
+  FROM game_transactions
+  WHERE TransactionKey.session_id IS NOT NULL AND TransactionKey.userId IS NOT NULL
+    AND TransactionKey.gameId IS NOT NULL AND ts IS NOT NULL AND isfinite(amount)
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY sid, userId, gameId ORDER BY ts, tx_id, amount) AS place FROM tx
+), marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= 70000000 THEN 0 ELSE 1 END AS is_new
+  FROM ordered WINDOW w AS (PARTITION BY sid, userId, gameId ORDER BY place)
+), numbered AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY sid, userId, gameId ORDER BY place ROWS UNBOUNDED PRECEDING) AS n
+  FROM marked
+), placed AS (
+  SELECT *, place - row_number() OVER (PARTITION BY sid, userId, gameId, n, won ORDER BY place) AS run
+  FROM numbered
+), runs AS (
+  SELECT sid, userId, gameId, n, won, count(*) AS length, min(t) AS first_t, max(t) AS last_t
+  FROM placed GROUP BY sid, userId, gameId, n, won, run
+)
+SELECT sid, userId, gameId, make_timestamp(min(first_t) * 1000) AS window_start,
+       make_timestamp(max(last_t) * 1000) AS window_end, sid || '-' || userId || '-' || gameId AS session_id,
+       coalesce(max(length) FILTER (WHERE won), 0) AS longest_win_streak,
+       coalesce(max(length) FILTER (WHERE NOT won), 0) AS longest_winless_streak
+FROM runs GROUP BY sid, userId, gameId, n
+"""
+
+# Players in play at every moment at which someone starts, or a day does.
+PEAK_CONCURRENT_PLAYERS_SQL = f"""
+WITH parts AS (
+  SELECT userId, CAST(d AS DATE) AS day, greatest(window_start, d) AS s, window_end AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', window_start), window_end, INTERVAL 1 DAY)) AS d
+        FROM ({GAME_SESSIONS_SQL}))
+), levels AS (
+  SELECT a.day, a.s, count(DISTINCT b.userId) AS n
+  FROM (SELECT DISTINCT day, s FROM parts) a JOIN parts b ON a.day = b.day AND b.s <= a.s AND a.s <= b.e
+  GROUP BY a.day, a.s
+), peaks AS (
+  SELECT day, s, n FROM levels QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, s) = 1
+)
+SELECT day, (SELECT count(DISTINCT userId) FROM parts p WHERE p.day = peaks.day) AS players,
+       n AS peak_players, s AS peak_time
+FROM peaks
+"""

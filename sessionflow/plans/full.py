@@ -81,6 +81,11 @@ def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.current_sessions(read_table(spark, data_dir, "session_updates"))
 
 
+def session_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every session in ``session_updates``, to see the session table as of any batch."""
+    return changelog.session_versions(read_table(spark, data_dir, "session_updates"))
+
+
 def incremental_session_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -154,3 +154,13 @@ SELECT CAST(gameId AS VARCHAR) AS gameId, day, count(DISTINCT userId) AS players
        CASE WHEN total_wagering_amount > 0 THEN total_winning_amount / total_wagering_amount END AS payout_ratio
 FROM changes GROUP BY ALL
 """
+
+# Versions of every session, each ended by the next change of the same identity.
+SESSION_VERSION_HISTORY_SQL = """
+SELECT sid, userId, gameId, window_start, window_end, session_id, total_win_amount, total_wins,
+       seq AS valid_from,
+       (SELECT min(n.seq) FROM session_updates n
+        WHERE n.sid = u.sid AND n.userId = u.userId AND n.gameId = u.gameId
+          AND n.window_start = u.window_start AND n.seq > u.seq) AS valid_to
+FROM (SELECT DISTINCT * FROM session_updates) u WHERE op <> 'delete'
+"""

@@ -23,6 +23,8 @@ EXACT = [
     (compact.session_gap_sweep, compact_sql.SESSION_GAP_SWEEP_SQL),
     (compact.late_transactions, compact_sql.LATE_TRANSACTIONS_SQL),
     (compact.sliced_backfill_sessions, compact_sql.GAME_SESSIONS_SQL),
+    (compact.session_win_streaks, compact_sql.SESSION_WIN_STREAKS_SQL),
+    (compact.peak_concurrent_players, compact_sql.PEAK_CONCURRENT_PLAYERS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ EXACT = [
     (full.merge_partial_sessions, full_sql.MERGE_PARTIAL_SESSIONS_SQL),
     (full.merge_full_sessions, full_sql.MERGE_FULL_SESSIONS_SQL),
     (full.current_sessions, full_sql.CURRENT_SESSIONS_SQL),
+    (full.session_version_history, full_sql.SESSION_VERSION_HISTORY_SQL),
     (full.incremental_session_upsert, full_sql.INCREMENTAL_SESSION_UPSERT_SQL),
 ]
 
