@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--gap-ms", type=int, default=SessionSettings().gap_ms)
     parser.add_argument("--retention-ms", type=int, default=SessionSettings().retention_ms)
     parser.add_argument("--partitions", type=int, default=None,
-                        help="state partitions of a new streaming checkpoint")
+                        help="shuffle partitions of a streaming job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.money import PARTS, balance_change, is_finite, joined_total, total_of
+from sessionflow.functions.money import PARTS, balance_change, is_finite, joined_total, split_total, total_of
 from sessionflow.functions.times import (
     NANOS_PER_MILLI,
     local_date_time_nanos,
     nanos_to_timestamp,
     print_local_date_time,
 )
-from sessionflow.operators.sessionize import count, sessionize
+from sessionflow.operators.sessionize import Measure, count, sessionize
 
 LEDGER_KEY = ["session", "userId", "gameId"]
 
@@ -82,6 +82,15 @@ def full_sessions(rows: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
+def change_measures(change: Column) -> list[Measure]:
+    """The totals of full sessions from :func:`~sessionflow.functions.money.balance_change`, amounts kept split."""
+    rise, fall = change["sign"] > 0, change["sign"] < 0
+    return [
+        split_total("win", F.when(rise, change)), split_total("wager", F.when(fall, change)),
+        count("wins", rise), count("wagers", fall),
+    ]
+
+
 def finish_full(sessions: DataFrame, duration: Column) -> DataFrame:
     """Output columns of full sessions from ``start``/``end`` in epoch ns and raw totals."""
     return sessions.select(

@@ -24,7 +24,8 @@ TOPIC_ACCEPTED = ["topic", "partition", "offset", "ts", "schema_id", "sid", "use
 JSON_ACCEPTED = ["file_name", "line_no", "sid", "userId", "gameId", "amount", "ts"]
 
 
-def _split_writer(accepted_cols: list[str], accepted_dir: str, rejects_dir: str):
+def split_writer(accepted_cols: list[str], accepted_dir: str, rejects_dir: str):
+    """A micro-batch step that writes decoded rows to the accepted or the rejects table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -47,7 +48,7 @@ def land_topic(messages: DataFrame, registry: DataFrame, accepted_dir: str, reje
     """
     decoded = topic.decode_topic(messages, registry, subject)
     return (
-        decoded.writeStream.foreachBatch(_split_writer(TOPIC_ACCEPTED, accepted_dir, rejects_dir))
+        decoded.writeStream.foreachBatch(split_writer(TOPIC_ACCEPTED, accepted_dir, rejects_dir))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
@@ -56,7 +57,7 @@ def land_json_lines(lines: DataFrame, accepted_dir: str, rejects_dir: str, check
     """Parse a stream of ``file_name, line_no, value`` into accepted transactions and rejects."""
     parsed = json_lines.parse_lines(lines)
     return (
-        parsed.writeStream.foreachBatch(_split_writer(JSON_ACCEPTED, accepted_dir, rejects_dir))
+        parsed.writeStream.foreachBatch(split_writer(JSON_ACCEPTED, accepted_dir, rejects_dir))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 

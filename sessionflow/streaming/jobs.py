@@ -1,16 +1,15 @@
 """Streaming sessionization jobs: compact and full sessions as changelogs, plus late rows.
 
-Each job reads a stream, runs the stateful changelog operator and hands every
-micro-batch to ``foreachBatch``, which overwrites that batch's partition
-(``seq=<batch id>``) of a changelog table. A batch retried after a failure
-rewrites the same partition, so the table is exactly-once. Progress and state
-live in the checkpoint folder, so a stopped job resumes where it stopped and a
-new checkpoint replays the whole input.
+Each job reads a stream and joins every micro-batch with the sessions stored so far,
+writing what changed to the batch's partition (``seq=<batch id>``) of a changelog table.
+A batch retried after a failure rewrites the same partition, so the table is exactly-once.
+Progress lives in the checkpoint folder and the sessions in the changelog, so a stopped
+job resumes where it stopped and a new work folder replays the whole input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +18,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.config import SessionSettings
 from sessionflow.functions.keys import KEY, session_id
-from sessionflow.functions.money import PARTS, balance_change
-from sessionflow.functions.times import NANOS_PER_MILLI, millis_to_timestamp
+from sessionflow.functions.money import PARTS_TYPE, balance_change, joined
+from sessionflow.functions.times import NANOS_PER_MILLI, event_millis, millis_to_timestamp
 from sessionflow.operators import ledger
 from sessionflow.operators.transactions import flatten, late_arrivals, wins, with_event_millis
-from sessionflow.sinks.files import read_written, write_table
+from sessionflow.sinks.files import write_table
 from sessionflow.sources.tables import read_stream_table
+from sessionflow.streaming.changes import append_changes, read_changes
 from sessionflow.streaming.state import latest_per_identity, sessionize_changes
+from sessionflow.streaming.tables import compact_measures
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COMPACT_MEASURES = [("total_win_amount", "sum"), ("total_wins", "sum")]
-FULL_MEASURES = [("win", "sum"), ("wager", "sum"), ("wins", "sum"), ("wagers", "sum")]
+COMPACT_TOTALS = f"total_win_amount {PARTS_TYPE}, total_wins long"
+FULL_TOTALS = f"win {PARTS_TYPE}, wager {PARTS_TYPE}, wins long, wagers long"
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
@@ -49,11 +51,10 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Use ``partitions`` shuffle partitions while starting a stateful query.
+    """Use ``partitions`` shuffle partitions for the queries started inside.
 
-    Spark fixes a stateful query's partition count when its checkpoint is
-    created, from ``spark.sql.shuffle.partitions``; restarts keep it. Size it to
-    the cluster's cores and the state's size rather than to batch jobs' needs.
+    A streaming query takes over ``spark.sql.shuffle.partitions`` when it starts. Size it to
+    the cluster's cores and one batch rather than to batch jobs' needs.
     """
     if not partitions:
         yield
@@ -68,7 +69,10 @@ def state_partitions(spark: SparkSession, partitions: int | None):
 
 
 def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool) -> DataFrame:
-    """Changelog of compact sessions from flattened transactions (stream or batch).
+    """Changelog of compact sessions from flattened transactions, as a stream for a sink of the caller's own.
+
+    It keeps its state in Spark's state store and folds it in Python, key by key; the jobs below keep theirs
+    in tables, which takes many more keys a batch. See :func:`prefer_rocksdb_state`.
 
     With ``retention``, wins that arrived more than ``retention_ms`` after their
     event time are dropped, and sessions are closed once no accepted row can
@@ -93,41 +97,37 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
     )
 
 
-def full_changes(ledger_rows: DataFrame, settings: SessionSettings) -> DataFrame:
-    """Changelog of full sessions from ledger rows, keeping state until the input ends."""
-    usable = ledger.usable(ledger_rows)
-    change = F.col("_change")
-    amount = F.coalesce(*[change[part].cast("string") for part in PARTS])
-    events = usable.select(
-        F.col("session").alias("sid"), F.col("userId").cast("string").alias("userId"),
-        F.col("gameId").cast("string").alias("gameId"), "event_ns",
-        balance_change(F.col("balanceBefore"), F.col("balanceAfter")).alias("_change"),
-    ).select(
-        *KEY, "event_ns",
-        F.when(change["sign"] > 0, amount).otherwise("0").alias("win"),
-        F.when(change["sign"] < 0, amount).otherwise("0").alias("wager"),
-        (change["sign"] > 0).cast("long").alias("wins"),
-        (change["sign"] < 0).cast("long").alias("wagers"),
-    )
-    return sessionize_changes(
-        events, KEY, "event_ns", settings.gap_ms * NANOS_PER_MILLI, FULL_MEASURES, exact=["win", "wager"]
-    )
+def _write_compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool, work_dir: str) -> StreamingQuery:
+    """Start the query that appends each micro-batch's changes of compact sessions to ``work_dir/changelog``."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        accepted = wins(batch)
+        if retention:
+            accepted = accepted.where(~late_arrivals(settings.retention_ms))
+        # An event dated ahead of its arrival counts from its arrival, or it would close sessions that still get rows.
+        events = with_event_millis(accepted).withColumn("seen", event_millis(F.least("ts", "arrived_at")))
+        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS,
+                       settings.retention_ms if retention else None)
 
+    return start(flat, step, f"{work_dir}/checkpoint/sessions")
 
-def write_changelog(changes: DataFrame, changelog_dir: str, checkpoint: str,
-                    query_name: str | None = None) -> StreamingQuery:
-    """Start the query that writes each micro-batch's changes to ``changelog_dir/seq=<batch id>``.
 
-    It processes everything available and stops (``availableNow``); start it
-    again on the same checkpoint to continue with newer input.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog_dir}/seq={batch_id}")
+def _write_full_changes(ledger_rows: DataFrame, settings: SessionSettings, work_dir: str) -> StreamingQuery:
+    """Start the query that appends each micro-batch's changes of full sessions to ``work_dir/changelog``."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        events = ledger.usable(batch).select(
+            F.col("session").alias("sid"), F.col("userId").cast("string").alias("userId"),
+            F.col("gameId").cast("string").alias("gameId"), F.col("event_ns").alias("t"),
+            balance_change(F.col("balanceBefore"), F.col("balanceAfter")).alias("change"),
+        )
+        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms * NANOS_PER_MILLI,
+                       ledger.change_measures(F.col("change")), FULL_TOTALS)
+
+    return start(ledger_rows, step, f"{work_dir}/checkpoint/sessions")
+
 
-    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.trigger(availableNow=True).start()
+def start(rows: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Process everything available and stop; the checkpoint makes a later start continue with newer input."""
+    return rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def write_late_rows(flat: DataFrame, settings: SessionSettings, late_dir: str, checkpoint: str) -> StreamingQuery:
@@ -141,12 +141,9 @@ def write_late_rows(flat: DataFrame, settings: SessionSettings, late_dir: str, c
     )
 
 
-def read_changelog(spark: SparkSession, changelog_dir: str,
-                   measures: Sequence[tuple[str, str]] = COMPACT_MEASURES) -> DataFrame:
+def read_changelog(spark: SparkSession, changelog_dir: str, totals: str = COMPACT_TOTALS) -> DataFrame:
     """The changelog table, with ``seq`` as a long; empty before the first batch."""
-    texts = [*KEY, "op", *(name for name, _ in measures)]
-    schema = ", ".join([f"{name} string" for name in texts] + ["start long", "end long", "seq long"])
-    return read_written(spark, changelog_dir, schema)
+    return read_changes(spark, changelog_dir, totals)
 
 
 def compact_changelog_rows(changes: DataFrame) -> DataFrame:
@@ -156,7 +153,7 @@ def compact_changelog_rows(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         F.when(F.col("op") != "delete", session_id()).alias("session_id"),
-        F.when(F.col("op") != "delete", F.col("total_win_amount").cast("double"))
+        F.when(F.col("op") != "delete", joined(F.col("total_win_amount")))
         .alias("total_win_amount"),
         F.when(F.col("op") != "delete", F.col("total_wins").cast("long")).alias("total_wins"),
     )
@@ -170,7 +167,7 @@ def final_compact_sessions(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         session_id().alias("session_id"),
-        F.col("total_win_amount").cast("double").alias("total_win_amount"),
+        joined(F.col("total_win_amount")).alias("total_win_amount"),
         F.col("total_wins").cast("long").alias("total_wins"),
     )
 
@@ -183,7 +180,7 @@ def closed_compact_sessions(changes: DataFrame) -> DataFrame:
         millis_to_timestamp("start").alias("window_start"),
         millis_to_timestamp("end").alias("window_end"),
         session_id().alias("session_id"),
-        F.col("total_win_amount").cast("double").alias("total_win_amount"),
+        joined(F.col("total_win_amount")).alias("total_win_amount"),
         F.col("total_wins").cast("long").alias("total_wins"),
     )
 
@@ -193,8 +190,7 @@ def final_full_sessions(changes: DataFrame) -> DataFrame:
     latest = latest_per_identity(changes, KEY)
     typed = latest.select(
         *KEY, "start", "end",
-        F.col("win").cast("double").alias("win"), F.col("wager").cast("double").alias("wager"),
-        F.col("wins").cast("long").alias("wins"), F.col("wagers").cast("long").alias("wagers"),
+        joined(F.col("win")).alias("win"), joined(F.col("wager")).alias("wager"), "wins", "wagers",
     )
     return ledger.finish_full(typed, duration=(F.col("end") - F.col("start")).cast("double") / 1e9)
 
@@ -217,11 +213,9 @@ def run_compact_session_stream(
     written to ``output`` when given. Calling it again with the same
     ``work_dir`` resumes from the checkpoint over files that arrived since.
     """
-    prefer_rocksdb_state(spark)
     flat = flatten(read_stream_table(spark, source_dir, "game_transactions", files_per_batch))
     with state_partitions(spark, partitions):
-        queries = [write_changelog(compact_changes(flat, settings, retention), f"{work_dir}/changelog",
-                                   f"{work_dir}/checkpoint/sessions")]
+        queries = [_write_compact_changes(flat, settings, retention, work_dir)]
         if retention and late_output:
             # Stateless, so its batch size does not change its rows: take whatever has landed at once.
             landed = flatten(read_stream_table(spark, source_dir, "game_transactions"))
@@ -246,12 +240,10 @@ def run_full_session_stream(
     Rows the job cannot use go to ``work_dir/rejects`` with their reason,
     and the final sessions to ``output`` when given.
     """
-    prefer_rocksdb_state(spark)
     rows = read_stream_table(spark, source_dir, "ledger_transactions", files_per_batch)
     rejects = ledger.checked(rows).where(F.col("reason").isNotNull()).drop("event_ns")
     with state_partitions(spark, partitions):
-        sessions = write_changelog(full_changes(rows, settings), f"{work_dir}/changelog",
-                                   f"{work_dir}/checkpoint/sessions")
+        sessions = _write_full_changes(rows, settings, work_dir)
     queries = [
         sessions,
         rejects.writeStream.format("parquet").option("path", f"{work_dir}/rejects")
@@ -259,5 +251,5 @@ def run_full_session_stream(
     ]
     for q in queries:
         q.awaitTermination()
-    sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog", FULL_MEASURES))
+    sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog", FULL_TOTALS))
     return write_table(sessions, output) if output else sessions

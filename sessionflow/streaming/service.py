@@ -1,8 +1,7 @@
 """The service end to end: transaction topic in, session changes out on the sessions topic.
 
-Records are decoded, wins are sessionized by key with the stateful changelog
-operator, and each change is published keyed by the transaction key and window
-start: an upsert carries the framed compact session, a retraction a null value.
+Records are decoded, wins are sessionized by key into a changelog, and each change is
+published keyed by the transaction key and window start: an upsert carries the framed compact session, a retraction a null value.
 Compacting the output topic by key leaves exactly the current sessions.
 """
 
@@ -10,36 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.config import SessionSettings
 from sessionflow.functions.avro import encode_record, frame
 from sessionflow.functions.keys import KEY
-from sessionflow.functions.times import event_millis
+from sessionflow.operators.transactions import with_event_millis
 from sessionflow.sinks.files import read_written
 from sessionflow.sinks.topic import session_key
 from sessionflow.sources import topic
 from sessionflow.sources.tables import read_stream_table
-from sessionflow.streaming.ingest import land_topic
-from sessionflow.streaming.jobs import (
-    COMPACT_MEASURES,
-    compact_changelog_rows,
-    prefer_rocksdb_state,
-    state_partitions,
-)
-from sessionflow.streaming.state import sessionize_changes
-
-
-def topic_changes(messages: DataFrame, registry: DataFrame, settings: SessionSettings,
-                  subject: str = "game-transactions-value") -> DataFrame:
-    """Changelog of compact sessions of the accepted wins on the topic; the record time is the event time."""
-    decoded = topic.decode_topic(messages, registry, subject)
-    wins = decoded.where(F.col("reject_reason").isNull() & (F.col("amount") > 0))
-    events = wins.select(
-        *KEY, event_millis("ts").alias("t"), F.col("amount").alias("total_win_amount"),
-        F.lit(1).cast("long").alias("total_wins"),
-    )
-    return sessionize_changes(events, KEY, "t", settings.gap_ms, COMPACT_MEASURES, exact=["total_win_amount"])
+from sessionflow.streaming.changes import append_changes
+from sessionflow.streaming.ingest import TOPIC_ACCEPTED, TOPIC_SCHEMA, split_writer
+from sessionflow.streaming.jobs import COMPACT_TOTALS, compact_changelog_rows, read_changelog, start, state_partitions
+from sessionflow.streaming.tables import compact_measures
 
 
 def change_records(changes: DataFrame, key_schema: tuple[int, str], value_schema: tuple[int, str],
@@ -58,22 +40,26 @@ def change_records(changes: DataFrame, key_schema: tuple[int, str], value_schema
     )
 
 
-def publish_changes(changes: DataFrame, key_schema: tuple[int, str], value_schema: tuple[int, str],
-                    output_dir: str, checkpoint: str, topic_name: str = "game-sessions") -> StreamingQuery:
-    """Start the query publishing each batch's changes as records to ``output_dir/seq=<batch id>``.
+def _step(registry: DataFrame, key_schema: tuple[int, str], value_schema: tuple[int, str], work_dir: str,
+          settings: SessionSettings):
+    """Lands a micro-batch's records, sessionizes the accepted wins by record time, and publishes what changed.
 
     With a broker, the same records would go to ``format("kafka")``; Kafka's
     log compaction then keeps the latest value per key.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = change_records(batch.withColumn("seq", F.lit(batch_id).cast("long")), key_schema,
-                                 value_schema, topic_name)
-        records.drop("seq").write.mode("overwrite").parquet(f"{output_dir}/seq={batch_id}")
+    land = split_writer(TOPIC_ACCEPTED, f"{work_dir}/decoded", f"{work_dir}/rejects")
 
-    return (
-        changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        land(topic.decode_topic(batch, registry), batch_id)
+        accepted = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/decoded/batch={batch_id}")
+        events = with_event_millis(accepted.where(F.col("amount") > 0))
+        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS)
+        changes = read_changelog(spark, f"{work_dir}/changelog").where(F.col("seq") == batch_id)
+        change_records(changes, key_schema, value_schema).drop("seq").write.mode("overwrite").parquet(
+            f"{work_dir}/published/seq={batch_id}")
+
+    return step
 
 
 def compacted(records: DataFrame) -> DataFrame:
@@ -102,16 +88,9 @@ def run_service(
     Undecodable records go to ``work_dir/rejects``. Calling it again with the
     same ``work_dir`` resumes from the checkpoints.
     """
-    prefer_rocksdb_state(spark)
     messages = read_stream_table(spark, source_dir, "transaction_messages", files_per_batch)
     with state_partitions(spark, partitions):
-        service = publish_changes(topic_changes(messages, registry, settings), key_schema, value_schema,
-                                  f"{work_dir}/published", f"{work_dir}/checkpoint/service")
-    queries = [
-        service,
-        land_topic(messages, registry, f"{work_dir}/decoded", f"{work_dir}/rejects", f"{work_dir}/checkpoint/rejects"),
-    ]
-    for q in queries:
-        q.awaitTermination()
+        query = start(messages, _step(registry, key_schema, value_schema, work_dir, settings), f"{work_dir}/checkpoint/service")
+    query.awaitTermination()
     records = read_written(spark, f"{work_dir}/published", "key binary, value binary, topic string, seq long")
     return compacted(records)

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sessionflow.config import SessionSettings
-from sessionflow.streaming import ingest, jobs
+from sessionflow.streaming import changes, ingest, jobs
 
 SCHEMA = ("tx_id long, TransactionKey struct<session_id:string,userId:string,gameId:string>, "
           "amount double, ts timestamp, arrived_at timestamp")
@@ -52,6 +52,19 @@ def test_restart_carries_totals_across(spark, tmp_path):
     assert (row.window_end - row.window_start).total_seconds() == 30
 
 
+@pytest.mark.parametrize("late_parts", [0, 1_000])
+def test_sessions_of_many_keys_need_no_state_store(spark, tmp_path, monkeypatch, late_parts):
+    monkeypatch.setattr(changes, "LATE_PARTS", late_parts)
+    src, work = str(tmp_path / "in"), str(tmp_path / "job")
+    for i, batch in enumerate(([0, 100], [200, 300], [108, *range(400, 600)])):
+        _land(spark, src, batch)
+        _land(spark, src, batch, key=("other", str(i), "g"))
+    final = jobs.run_compact_session_stream(spark, src, work, SMALL, retention=False).where("sid = 's'").collect()
+    found = sorted((int(r.window_start.timestamp() - BASE.timestamp()), r.total_wins) for r in final)
+    assert found == [(0, 1), (100, 2), (200, 1), (300, 1), (400, 200)]
+    assert not (tmp_path / "job" / "checkpoint" / "sessions" / "state").exists()
+
+
 def test_too_late_rows_are_dropped_and_listed(spark, tmp_path):
     src, work = str(tmp_path / "in"), str(tmp_path / "job")
     _land(spark, src, [0, 5])
