@@ -12,6 +12,8 @@ from sessionflow.operators.sessionize import merge_intervals, number_sessions
 
 MINUTE_MS = 60_000
 DAY_MS = 86_400_000
+#: Events are dealt to tasks of about so many, so that what a task sorts doesn't grow with the table.
+TASK_ROWS = 500_000
 
 
 def _whole(value: Column, unit: int) -> Column:
@@ -27,10 +29,13 @@ def session_streaks(events: DataFrame, keys: Sequence[str], time: str, gap: int,
 
     Returns ``keys``, ``start``, ``end``, ``longest_streak`` and ``longest_other_streak`` (0 if there is none).
     """
+    columns = dict.fromkeys([*keys, time, *order, "_won", "_minute"])
+    events = events.withColumns({"_won": won, "_minute": _whole(F.col(time), min(gap, MINUTE_MS))}).select(*columns)
+    tasks = max(events.count() // TASK_ROWS + 1, events.sparkSession.sparkContext.defaultParallelism)
     minute = Window.partitionBy(*keys, "_minute").orderBy(*order)
     changed = F.coalesce(F.col("_won") != F.lag("_won").over(minute), F.lit(False))
     runs = (
-        events.withColumns({"_won": won, "_minute": _whole(F.col(time), min(gap, MINUTE_MS))})
+        events.repartition(tasks, *keys, "_minute")
         .withColumn("_changed", changed.cast("int"))
         .withColumn("_run", F.sum("_changed").over(minute.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_minute", "_run")
@@ -47,7 +52,7 @@ def session_streaks(events: DataFrame, keys: Sequence[str], time: str, gap: int,
     session = Window.partitionBy(*keys, "_session").orderBy("_minute", "_piece._run")
     opens = (F.col("_piece._run") > 0) | (F.col("_piece._won") != F.lag("_piece._won").over(session))
     joined = (
-        number_sessions(minutes, keys, "start", "end", gap).withColumn("_piece", F.explode(outer))
+        number_sessions(minutes.repartition(tasks, *keys), keys, "start", "end", gap).withColumn("_piece", F.explode(outer))
         .withColumn("_opens", F.coalesce(opens, F.lit(False)).cast("int"))
         .withColumn("_streak", F.sum("_opens").over(session.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_session", "_streak").agg(

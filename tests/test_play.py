@@ -7,6 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
+from sessionflow.operators import play
 from sessionflow.operators.play import DAY_MS, peak_players, session_streaks
 
 
@@ -32,6 +33,14 @@ def test_streaks_go_on_across_minutes_but_not_sessions(spark):
     assert found == expected and len(expected) > 10
 
 
+def test_tasks_of_streaks_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(play, "TASK_ROWS", 50)
+    events = spark.range(5_000).selectExpr("cast(id % 500 as string) key", "id * 1000 t", "id % 3 = 0 won")
+    streaks = session_streaks(events, ["key"], "t", 10_000_000, ["t"], F.col("won"))
+    assert streaks.count() == 500
+    assert streaks.rdd.getNumPartitions() == 101
+
+
 def test_players_in_play_at_day_borders(spark):
     rows = [("a", 10, 50), ("a", 50, 60), ("b", 60, 60), ("c", 61, DAY_MS + 5), ("a", DAY_MS - 1, DAY_MS), ("d", DAY_MS + 6, DAY_MS + 6)]
     found = peak_players(spark.createDataFrame(rows, "userId string, start long, end long")).orderBy("day")
