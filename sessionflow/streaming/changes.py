@@ -1,27 +1,32 @@
 """A changelog of sessions that a stream writes, and that is also the stream's state.
 
-Each micro-batch folds its own events into parts, joins them with the stored sessions they can touch, and
-writes what changed to ``seq=<batch id>`` of the changelog:
+Each micro-batch folds its own events into parts and appends them. Every so many micro-batches, the new parts
+are joined with the stored sessions they can touch, and what changed goes to ``seq=<last batch id>`` of the
+changelog:
 
 - ``upsert`` for each session that got events,
 - ``delete`` for each session start that a merge retracted (an out-of-order event that extends a session
   backwards or bridges two of them),
-- ``close`` for sessions that no accepted event can reach again.
+- ``close`` for sessions that no event on time can reach again.
+
+A job that needs the changes of each micro-batch joins every time; for one that needs the sessions in the end,
+joining less often saves reading the stored ones again and again.
 
 It runs as DataFrame plans, without Python per key. A retried batch reads only earlier batches and
-overwrites its own folder, so the table is exactly-once.
+overwrites its own folders, so the table is exactly-once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY
-from sessionflow.operators.sessionize import Measure, join_parts, largest
-from sessionflow.sinks.files import read_written
+from sessionflow.operators.sessionize import Measure, largest, number_sessions
+from sessionflow.sinks.files import read_written, written_batches
 from sessionflow.streaming.state import latest_per_identity
 from sessionflow.streaming.tables import parts_of
 
@@ -53,76 +58,91 @@ def _touched(before: DataFrame, parts: DataFrame, gap: int) -> DataFrame:
     return recent.unionByName(latest_per_identity(older, KEY).where(F.col("end") < since - gap))
 
 
-def _traced(rows: DataFrame, names: Sequence[str], stored: bool) -> DataFrame:
-    own = F.array(F.struct("start", "end")) if stored else F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return rows.select(*KEY, "start", "end", *names, F.lit(not stored).alias("_fresh"), own.alias("_stored"))
-
+def _changes(parts: DataFrame, stored: DataFrame, gap: int, measures: Sequence[Measure], closed: Column) -> DataFrame:
+    """The changelog rows of ``parts`` joined with ``stored`` sessions."""
+    names = [m.name for m in measures]
+    columns = [*KEY, "start", "end", *names]
+    together = parts.select(*columns, F.lit(True).alias("fresh")).unionByName(stored.select(*columns, F.lit(False).alias("fresh")))
+    placed = number_sessions(together, KEY, "start", "end", gap)
+    part = F.struct(F.col("_session").alias("start"), "end", "fresh", F.lit(False).alias("gone"), *names)
+    nothing = [F.lit(None).cast(together.schema[name].dataType).alias(name) for name in names]
+    gone = F.struct("start", "end", F.lit(False).alias("fresh"), F.lit(True).alias("gone"), *nothing)
+    # No part of another session has the start of a stored session that is now inside a longer one.
+    inside = ~F.col("fresh") & (F.col("start") != F.col("_session"))
+    rows = placed.select(*KEY, F.explode(F.when(inside, F.array(part, gone)).otherwise(F.array(part))).alias("_row"))
+    sessions = rows.select(*KEY, "_row.*").groupBy(*KEY, "start").agg(
+        F.max("end").alias("end"), F.max("fresh").alias("fresh"), F.max("gone").alias("gone"),
+        *[m.merge(F.col(m.name)).alias(m.name) for m in measures],
+    )
+    ops = F.when(F.col("gone"), F.array(F.lit("delete"))).otherwise(
+        F.array_compact(F.array(F.when(F.col("fresh"), "upsert"), F.when(closed, "close"))))
+    totals = [F.when(~F.col("gone"), F.col(name)).alias(name) for name in names]
+    return sessions.select(F.explode(ops).alias("op"), *KEY, "start", "end", *totals)
 
-def _changes(sessions: DataFrame, names: Sequence[str], closed: Column) -> DataFrame:
-    """The changelog rows of joined sessions that know which stored ones they are made of."""
-    types = {name: sessions.schema[name].dataType for name in names}
 
-    def row(op: str, start: Column, end: Column, totals: bool = True) -> Column:
-        values = [(F.col(n) if totals else F.lit(None).cast(types[n])).alias(n) for n in names]
-        return F.struct(F.lit(op).alias("op"), start.alias("start"), end.alias("end"), *values)
+@dataclass(frozen=True)
+class SessionChangelog:
+    """The changelog at ``path`` of sessions that events less than ``gap`` apart form.
 
-    start, end = F.col("start"), F.col("end")
-    gone = F.filter("_stored", lambda s: s["start"] != start)
-    rows = F.concat(
-        F.array(F.when(F.col("_fresh"), row("upsert", start, end)), F.when(closed, row("close", start, end))),
-        F.transform(gone, lambda s: row("delete", s["start"], s["end"], totals=False)),
-    )
-    return sessions.select(*KEY, F.explode(rows).alias("_row")).where(F.col("_row").isNotNull()).select(*KEY, "_row.*")
-
-
-def append_changes(
-    events: DataFrame,
-    batch_id: int,
-    changelog_dir: str,
-    gap: int,
-    measures: Sequence[Measure],
-    totals: str,
-    retention: int | None = None,
-) -> None:
-    """Sessionize a micro-batch's ``events`` and write the changes to ``changelog_dir/seq=<batch_id>``.
-
-    ``events`` has the key fields and ``t``, a long in the unit of ``gap``; ``totals`` gives the names and types
-    of the ``measures``. With ``retention`` (same unit), it also has ``seen``, the event time that moves the
-    clock. A session closes once the newest event of earlier batches lies more than retention and two gaps
-    after its end, and events that lie behind retention and one gap are dropped.
+    ``totals`` gives the names and types of the ``measures``. With ``retention`` (in the unit of ``gap``), events
+    also have ``seen``, the event time that moves the clock. A session closes once the newest event before the
+    last batch lies more than retention and two gaps after its end. ``join_after`` is the number of
+    micro-batches that are joined with the stored sessions at a time.
     """
-    spark = events.sparkSession
-    names = [m.name for m in measures]
-    before = read_changes(spark, changelog_dir, totals).where((F.col("seq") < batch_id) & (F.col("op") != "close"))
-    clocks = f"{changelog_dir}-clocks"
-    clock = None
-    if retention is not None:
-        if batch_id > 0:
-            clock = spark.read.schema(CLOCKS).parquet(f"{clocks}/seq={batch_id - 1}").first()
-        reached = clock.newest - retention - gap if clock and clock.newest is not None else None
-        if reached is not None:
-            events = events.where(F.col("seen") >= reached)
-        measures = [*measures, largest("seen", F.col("seen"))]
-    parts = parts_of(events, gap, measures).persist()
-    try:
-        closed = F.lit(False)
-        if retention is None:
-            stored = _touched(before, parts, gap)
-        else:
-            if clock and clock.closed_before is not None:
-                before = before.where(F.col("end") >= clock.closed_before)
-            stored = latest_per_identity(before, KEY)
-            if reached is not None:
-                closed = F.col("end") < reached - gap
-        traces = [Measure("_fresh", F.lit(None), F.max), Measure("_stored", F.lit(None), lambda s: F.flatten(F.collect_list(s)))]
-        together = _traced(parts, names, stored=False).unionByName(_traced(stored, names, stored=True))
-        sessions = join_parts(together, KEY, "start", "end", gap, [m for m in measures if m.name in names] + traces)
-        _changes(sessions, names, closed).write.mode("overwrite").parquet(f"{changelog_dir}/seq={batch_id}")
-        if retention is not None:
-            newest = max((t for t in (parts.agg(F.max("seen")).first()[0], clock and clock.newest) if t is not None), default=None)
-            line = None if reached is None else reached - gap
-            spark.range(1).coalesce(1).select(
-                F.lit(newest).cast("long").alias("newest"), F.lit(line).cast("long").alias("closed_before")
-            ).write.mode("overwrite").parquet(f"{clocks}/seq={batch_id}")
-    finally:
-        parts.unpersist()
+
+    path: str
+    gap: int
+    measures: Sequence[Measure]
+    totals: str
+    retention: int | None = None
+    join_after: int = 1
+
+    def append(self, events: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's ``events``: the key fields, ``t`` (a long in the unit of ``gap``) and what is measured."""
+        clock = [] if self.retention is None else [largest("seen", F.col("seen"))]
+        parts_of(events, self.gap, [*self.measures, *clock]).write.mode("overwrite").parquet(f"{self.path}-parts/batch={batch_id}")
+        if (batch_id + 1) % self.join_after == 0:
+            self._join(events.sparkSession, batch_id)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Join the micro-batches that have not been joined yet. Later ones can follow."""
+        last = max(written_batches(spark, f"{self.path}-parts"), default=-1)
+        if last > max(written_batches(spark, self.path, "seq"), default=-1):
+            self._join(spark, last)
+
+    def _join(self, spark: SparkSession, last: int) -> None:
+        joined = max((seq for seq in written_batches(spark, self.path, "seq") if seq < last), default=-1)
+        keys = ", ".join(f"{name} string" for name in KEY)
+        folders = [f"{self.path}-parts/batch={batch}" for batch in written_batches(spark, f"{self.path}-parts") if joined < batch <= last]
+        schema = f"{keys}, start long, end long, {self.totals}, seen long, batch int"
+        parts = spark.read.option("basePath", f"{self.path}-parts").schema(schema).parquet(*folders)
+        before = read_changes(spark, self.path, self.totals).where((F.col("seq") <= joined) & (F.col("op") != "close"))
+        if self.retention is None:
+            changes = _changes(parts, _touched(before, parts, self.gap), self.gap, self.measures, F.lit(False))
+            changes.write.mode("overwrite").parquet(f"{self.path}/seq={last}")
+            return
+
+        clock = spark.read.schema(CLOCKS).parquet(f"{self.path}-clocks/seq={joined}").first() if joined >= 0 else None
+        found = parts.agg(
+            F.min("start").alias("start"), F.max("seen").alias("newest"), F.max(F.when(F.col("batch") < last, F.col("seen"))).alias("earlier")
+        ).first()
+        earlier = _largest(found.earlier, clock and clock.newest)
+        line = None if earlier is None else earlier - self.retention - 2 * self.gap
+        closed_before = clock and clock.closed_before
+        if closed_before is not None:
+            # Sessions closed before are read only if events came out of the order of arrival and can touch them.
+            since = closed_before if found.start is None else min(closed_before, found.start - self.gap)
+            before = before.where(F.col("end") >= since)
+        closed = F.lit(False) if line is None else F.col("end") < line
+        if closed_before is not None:
+            closed &= F.col("fresh") | (F.col("end") >= closed_before)
+        changes = _changes(parts, latest_per_identity(before, KEY), self.gap, self.measures, closed)
+        spark.range(1).coalesce(1).select(
+            F.lit(_largest(found.newest, clock and clock.newest)).cast("long").alias("newest"),
+            F.lit(_largest(line, closed_before)).cast("long").alias("closed_before"),
+        ).write.mode("overwrite").parquet(f"{self.path}-clocks/seq={last}")
+        changes.write.mode("overwrite").parquet(f"{self.path}/seq={last}")
+
+
+def _largest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)

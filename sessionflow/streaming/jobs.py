@@ -1,7 +1,7 @@
 """Streaming sessionization jobs: compact and full sessions as changelogs, plus late rows.
 
-Each job reads a stream and joins every micro-batch with the sessions stored so far,
-writing what changed to the batch's partition (``seq=<batch id>``) of a changelog table.
+Each job reads a stream and joins its micro-batches, one or several at a time, with the sessions stored
+so far, writing what changed to the last batch's partition (``seq=<batch id>``) of a changelog table.
 A batch retried after a failure rewrites the same partition, so the table is exactly-once.
 Progress lives in the checkpoint folder and the sessions in the changelog, so a stopped
 job resumes where it stopped and a new work folder replays the whole input.
@@ -24,7 +24,7 @@ from sessionflow.operators import ledger
 from sessionflow.operators.transactions import flatten, late_arrivals, wins, with_event_millis
 from sessionflow.sinks.files import write_table
 from sessionflow.sources.tables import read_stream_table
-from sessionflow.streaming.changes import append_changes, read_changes
+from sessionflow.streaming.changes import SessionChangelog, read_changes
 from sessionflow.streaming.state import latest_per_identity, sessionize_changes
 from sessionflow.streaming.tables import compact_measures
 
@@ -97,30 +97,34 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
     )
 
 
-def _write_compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool, work_dir: str) -> StreamingQuery:
-    """Start the query that appends each micro-batch's changes of compact sessions to ``work_dir/changelog``."""
+def compact_changelog(work_dir: str, settings: SessionSettings, retention: bool = False, join_after: int = 1) -> SessionChangelog:
+    """The changelog of compact sessions in ``work_dir``."""
+    return SessionChangelog(f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS,
+                            settings.retention_ms if retention else None, join_after)
+
+
+def _write_compact_changes(flat: DataFrame, settings: SessionSettings, changelog: SessionChangelog, work_dir: str) -> StreamingQuery:
+    """Start the query that appends each micro-batch's wins to ``changelog``."""
     def step(batch: DataFrame, batch_id: int) -> None:
         accepted = wins(batch)
-        if retention:
+        if changelog.retention is not None:
             accepted = accepted.where(~late_arrivals(settings.retention_ms))
         # An event dated ahead of its arrival counts from its arrival, or it would close sessions that still get rows.
         events = with_event_millis(accepted).withColumn("seen", event_millis(F.least("ts", "arrived_at")))
-        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS,
-                       settings.retention_ms if retention else None)
+        changelog.append(events, batch_id)
 
     return start(flat, step, f"{work_dir}/checkpoint/sessions")
 
 
-def _write_full_changes(ledger_rows: DataFrame, settings: SessionSettings, work_dir: str) -> StreamingQuery:
-    """Start the query that appends each micro-batch's changes of full sessions to ``work_dir/changelog``."""
+def _write_full_changes(ledger_rows: DataFrame, changelog: SessionChangelog, work_dir: str) -> StreamingQuery:
+    """Start the query that appends each micro-batch's balance changes to ``changelog``."""
     def step(batch: DataFrame, batch_id: int) -> None:
         events = ledger.usable(batch).select(
             F.col("session").alias("sid"), F.col("userId").cast("string").alias("userId"),
             F.col("gameId").cast("string").alias("gameId"), F.col("event_ns").alias("t"),
             balance_change(F.col("balanceBefore"), F.col("balanceAfter")).alias("change"),
         )
-        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms * NANOS_PER_MILLI,
-                       ledger.change_measures(F.col("change")), FULL_TOTALS)
+        changelog.append(events, batch_id)
 
     return start(ledger_rows, step, f"{work_dir}/checkpoint/sessions")
 
@@ -205,6 +209,7 @@ def run_compact_session_stream(
     partitions: int | None = None,
     late_output: bool = True,
     output: str | None = None,
+    join_after: int = 1,
 ) -> DataFrame:
     """Sessionize the transaction files under ``source_dir`` as a stream; returns the final sessions.
 
@@ -212,16 +217,20 @@ def run_compact_session_stream(
     ``late_output``, the too-late rows to ``work_dir/late``. The final sessions are
     written to ``output`` when given. Calling it again with the same
     ``work_dir`` resumes from the checkpoint over files that arrived since.
+    The changelog tells what each micro-batch changed, or every ``join_after`` of them together, which is
+    much faster where only the sessions matter.
     """
     flat = flatten(read_stream_table(spark, source_dir, "game_transactions", files_per_batch))
+    changelog = compact_changelog(work_dir, settings, retention, join_after)
     with state_partitions(spark, partitions):
-        queries = [_write_compact_changes(flat, settings, retention, work_dir)]
+        queries = [_write_compact_changes(flat, settings, changelog, work_dir)]
         if retention and late_output:
             # Stateless, so its batch size does not change its rows: take whatever has landed at once.
             landed = flatten(read_stream_table(spark, source_dir, "game_transactions"))
             queries.append(write_late_rows(landed, settings, f"{work_dir}/late", f"{work_dir}/checkpoint/late"))
     for q in queries:
         q.awaitTermination()
+    changelog.finish(spark)
     sessions = final_compact_sessions(read_changelog(spark, f"{work_dir}/changelog"))
     return write_table(sessions, output) if output else sessions
 
@@ -234,16 +243,19 @@ def run_full_session_stream(
     files_per_batch: int | None = 1,
     partitions: int | None = None,
     output: str | None = None,
+    join_after: int = 1,
 ) -> DataFrame:
     """Build full sessions from ledger files under ``source_dir`` as a stream; returns the final sessions.
 
     Rows the job cannot use go to ``work_dir/rejects`` with their reason,
-    and the final sessions to ``output`` when given.
+    and the final sessions to ``output`` when given. ``join_after`` is as in :func:`run_compact_session_stream`.
     """
     rows = read_stream_table(spark, source_dir, "ledger_transactions", files_per_batch)
     rejects = ledger.checked(rows).where(F.col("reason").isNotNull()).drop("event_ns")
+    changelog = SessionChangelog(f"{work_dir}/changelog", settings.gap_ms * NANOS_PER_MILLI,
+                                 ledger.change_measures(F.col("change")), FULL_TOTALS, join_after=join_after)
     with state_partitions(spark, partitions):
-        sessions = _write_full_changes(rows, settings, work_dir)
+        sessions = _write_full_changes(rows, changelog, work_dir)
     queries = [
         sessions,
         rejects.writeStream.format("parquet").option("path", f"{work_dir}/rejects")
@@ -251,5 +263,6 @@ def run_full_session_stream(
     ]
     for q in queries:
         q.awaitTermination()
+    changelog.finish(spark)
     sessions = final_full_sessions(read_changelog(spark, f"{work_dir}/changelog", FULL_TOTALS))
     return write_table(sessions, output) if output else sessions

@@ -18,10 +18,8 @@ from sessionflow.sinks.files import read_written
 from sessionflow.sinks.topic import session_key
 from sessionflow.sources import topic
 from sessionflow.sources.tables import read_stream_table
-from sessionflow.streaming.changes import append_changes
 from sessionflow.streaming.ingest import TOPIC_ACCEPTED, TOPIC_SCHEMA, split_writer
-from sessionflow.streaming.jobs import COMPACT_TOTALS, compact_changelog_rows, read_changelog, start, state_partitions
-from sessionflow.streaming.tables import compact_measures
+from sessionflow.streaming.jobs import compact_changelog, compact_changelog_rows, read_changelog, start, state_partitions
 
 
 def change_records(changes: DataFrame, key_schema: tuple[int, str], value_schema: tuple[int, str],
@@ -54,7 +52,7 @@ def _step(registry: DataFrame, key_schema: tuple[int, str], value_schema: tuple[
         land(topic.decode_topic(batch, registry), batch_id)
         accepted = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/decoded/batch={batch_id}")
         events = with_event_millis(accepted.where(F.col("amount") > 0))
-        append_changes(events, batch_id, f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS)
+        compact_changelog(work_dir, settings).append(events, batch_id)
         changes = read_changelog(spark, f"{work_dir}/changelog").where(F.col("seq") == batch_id)
         change_records(changes, key_schema, value_schema).drop("seq").write.mode("overwrite").parquet(
             f"{work_dir}/published/seq={batch_id}")

@@ -52,6 +52,18 @@ def test_restart_carries_totals_across(spark, tmp_path):
     assert (row.window_end - row.window_start).total_seconds() == 30
 
 
+def test_micro_batches_join_stored_sessions_together(spark, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "job")
+    for batch in ([100], [120], [110]):
+        _land(spark, src, batch)
+    [row] = jobs.run_compact_session_stream(spark, src, work, SMALL, join_after=2).collect()
+    assert row.total_wins == 3
+    assert _changes(spark, work) == [(1, "upsert", 100), (1, "upsert", 120), (2, "delete", 120), (2, "upsert", 100)]
+    _land(spark, src, [90, 1000])
+    rows = jobs.run_compact_session_stream(spark, src, work, SMALL, join_after=2).collect()
+    assert sorted(r.total_wins for r in rows) == [1, 4]
+
+
 @pytest.mark.parametrize("late_parts", [0, 1_000])
 def test_sessions_of_many_keys_need_no_state_store(spark, tmp_path, monkeypatch, late_parts):
     monkeypatch.setattr(changes, "LATE_PARTS", late_parts)
