@@ -9,8 +9,8 @@ changelog:
   backwards or bridges two of them),
 - ``close`` for sessions that no event on time can reach again.
 
-A job that needs the changes of each micro-batch joins every time; for one that needs the sessions in the end,
-joining less often saves reading the stored ones again and again.
+Joining less often saves reading the stored sessions again and again. With ``every_change``, the changelog still
+has a ``seq`` for each micro-batch, with what it would have changed had it been joined alone.
 
 It runs as DataFrame plans, without Python per key. A retried batch reads only earlier batches and
 overwrites its own folders, so the table is exactly-once.
@@ -21,12 +21,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY
 from sessionflow.operators.sessionize import Measure, largest, number_sessions
-from sessionflow.sinks.files import read_written, written_batches
+from sessionflow.sinks.files import read_written, write_partitions, written_batches
 from sessionflow.streaming.state import latest_per_identity
 from sessionflow.streaming.tables import parts_of
 
@@ -35,6 +35,8 @@ CLOCKS = "newest long, closed_before long"
 #: than the rest don't count for that: at most this share of the batch, and about so many parts.
 LATE_SHARES = (0.01, 0.001, 0.0001)
 LATE_PARTS = 100_000
+#: Stands for the time before the first new micro-batch.
+STORED = -1
 
 
 def read_changes(spark: SparkSession, changelog_dir: str, totals: str) -> DataFrame:
@@ -80,6 +82,33 @@ def _changes(parts: DataFrame, stored: DataFrame, gap: int, measures: Sequence[M
     return sessions.select(F.explode(ops).alias("op"), *KEY, "start", "end", *totals)
 
 
+def _changes_of_each(parts: DataFrame, stored: DataFrame, gap: int, measures: Sequence[Measure]) -> DataFrame:
+    """The changelog rows of each ``batch`` of ``parts``, with the ``seq`` of that batch.
+
+    A key's sessions are joined once for each batch that has parts of it, from the parts up to that batch.
+    """
+    names = [m.name for m in measures]
+    columns = [*KEY, "start", "end", *names]
+    together = parts.select(*columns, "batch").unionByName(stored.select(*columns, F.lit(STORED).alias("batch")))
+    batches = parts.groupBy(*KEY).agg(F.array_sort(F.collect_set("batch")).alias("batches"))
+    own = F.filter(F.concat(F.array(F.lit(STORED)), "batches"), lambda batch: batch >= F.col("batch"))
+    known = together.join(batches, KEY).select(*columns, "batch", "batches", F.explode(own).alias("seq"))
+    sessions = number_sessions(known, [*KEY, "seq"], "start", "end", gap).groupBy(*KEY, "seq", F.col("_session").alias("start")).agg(
+        F.max("end").alias("end"), F.max("batch").alias("batch"), F.first("batches").alias("batches"),
+        *[m.merge(F.col(m.name)).alias(m.name) for m in measures],
+    )
+    # A start that a merge retracted never comes back.
+    newest = F.lead("seq").over(Window.partitionBy(*KEY, "start").orderBy("seq")).isNull()
+    following = F.get(F.filter("batches", lambda batch: batch > F.col("seq")), F.lit(0))
+    upsert = F.struct(F.lit("upsert").alias("op"), "seq", *names)
+    nothing = [F.lit(None).cast(sessions.schema[name].dataType).alias(name) for name in names]
+    delete = F.struct(F.lit("delete").alias("op"), F.col("_following").alias("seq"), *nothing)
+    fresh = (F.col("seq") != STORED) & (F.col("batch") == F.col("seq"))
+    rows = F.array_compact(F.array(F.when(fresh, upsert), F.when(F.col("_newest") & F.col("_following").isNotNull(), delete)))
+    changes = sessions.withColumns({"_newest": newest, "_following": following}).select(*KEY, "start", "end", F.explode(rows).alias("_row"))
+    return changes.select("_row.op", *KEY, "start", "end", *[f"_row.{name}" for name in names], "_row.seq")
+
+
 @dataclass(frozen=True)
 class SessionChangelog:
     """The changelog at ``path`` of sessions that events less than ``gap`` apart form.
@@ -96,6 +125,11 @@ class SessionChangelog:
     totals: str
     retention: int | None = None
     join_after: int = 1
+    every_change: bool = False
+
+    def __post_init__(self) -> None:
+        if self.every_change and self.retention is not None:
+            raise ValueError("sessions that close are only known for the micro-batches joined together")
 
     def append(self, events: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's ``events``: the key fields, ``t`` (a long in the unit of ``gap``) and what is measured."""
@@ -107,19 +141,28 @@ class SessionChangelog:
     def finish(self, spark: SparkSession) -> None:
         """Join the micro-batches that have not been joined yet. Later ones can follow."""
         last = max(written_batches(spark, f"{self.path}-parts"), default=-1)
-        if last > max(written_batches(spark, self.path, "seq"), default=-1):
+        if last > max(self._joined(spark), default=-1):
             self._join(spark, last)
 
+    def _joined(self, spark: SparkSession) -> list[int]:
+        """The last batches of those joined together."""
+        return written_batches(spark, f"{self.path}-joined" if self.every_change else self.path, "seq")
+
     def _join(self, spark: SparkSession, last: int) -> None:
-        joined = max((seq for seq in written_batches(spark, self.path, "seq") if seq < last), default=-1)
+        joined = max((seq for seq in self._joined(spark) if seq < last), default=-1)
         keys = ", ".join(f"{name} string" for name in KEY)
         folders = [f"{self.path}-parts/batch={batch}" for batch in written_batches(spark, f"{self.path}-parts") if joined < batch <= last]
         schema = f"{keys}, start long, end long, {self.totals}, seen long, batch int"
         parts = spark.read.option("basePath", f"{self.path}-parts").schema(schema).parquet(*folders)
         before = read_changes(spark, self.path, self.totals).where((F.col("seq") <= joined) & (F.col("op") != "close"))
         if self.retention is None:
-            changes = _changes(parts, _touched(before, parts, self.gap), self.gap, self.measures, F.lit(False))
-            changes.write.mode("overwrite").parquet(f"{self.path}/seq={last}")
+            stored = parts.limit(0) if joined < 0 else _touched(before, parts, self.gap)
+            if self.every_change:
+                write_partitions(_changes_of_each(parts, stored, self.gap, self.measures), self.path, ["seq"])
+                spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}-joined/seq={last}")
+            else:
+                changes = _changes(parts, stored, self.gap, self.measures, F.lit(False))
+                changes.write.mode("overwrite").parquet(f"{self.path}/seq={last}")
             return
 
         clock = spark.read.schema(CLOCKS).parquet(f"{self.path}-clocks/seq={joined}").first() if joined >= 0 else None
@@ -136,7 +179,8 @@ class SessionChangelog:
         closed = F.lit(False) if line is None else F.col("end") < line
         if closed_before is not None:
             closed &= F.col("fresh") | (F.col("end") >= closed_before)
-        changes = _changes(parts, latest_per_identity(before, KEY), self.gap, self.measures, closed)
+        stored = parts.limit(0) if joined < 0 else latest_per_identity(before, KEY)
+        changes = _changes(parts, stored, self.gap, self.measures, closed)
         spark.range(1).coalesce(1).select(
             F.lit(_largest(found.newest, clock and clock.newest)).cast("long").alias("newest"),
             F.lit(_largest(line, closed_before)).cast("long").alias("closed_before"),

@@ -97,10 +97,11 @@ def compact_changes(flat: DataFrame, settings: SessionSettings, retention: bool)
     )
 
 
-def compact_changelog(work_dir: str, settings: SessionSettings, retention: bool = False, join_after: int = 1) -> SessionChangelog:
+def compact_changelog(work_dir: str, settings: SessionSettings, retention: bool = False, join_after: int = 1,
+                      every_change: bool = False) -> SessionChangelog:
     """The changelog of compact sessions in ``work_dir``."""
     return SessionChangelog(f"{work_dir}/changelog", settings.gap_ms, compact_measures(), COMPACT_TOTALS,
-                            settings.retention_ms if retention else None, join_after)
+                            settings.retention_ms if retention else None, join_after, every_change)
 
 
 def _write_compact_changes(flat: DataFrame, settings: SessionSettings, changelog: SessionChangelog, work_dir: str) -> StreamingQuery:
@@ -210,6 +211,7 @@ def run_compact_session_stream(
     late_output: bool = True,
     output: str | None = None,
     join_after: int = 1,
+    every_change: bool = False,
 ) -> DataFrame:
     """Sessionize the transaction files under ``source_dir`` as a stream; returns the final sessions.
 
@@ -217,11 +219,11 @@ def run_compact_session_stream(
     ``late_output``, the too-late rows to ``work_dir/late``. The final sessions are
     written to ``output`` when given. Calling it again with the same
     ``work_dir`` resumes from the checkpoint over files that arrived since.
-    The changelog tells what each micro-batch changed, or every ``join_after`` of them together, which is
-    much faster where only the sessions matter.
+    Every ``join_after`` micro-batches are joined with the stored sessions together, which is much faster. The
+    changelog then tells what they changed together or, with ``every_change`` (not with ``retention``), what each did.
     """
     flat = flatten(read_stream_table(spark, source_dir, "game_transactions", files_per_batch))
-    changelog = compact_changelog(work_dir, settings, retention, join_after)
+    changelog = compact_changelog(work_dir, settings, retention, join_after, every_change)
     with state_partitions(spark, partitions):
         queries = [_write_compact_changes(flat, settings, changelog, work_dir)]
         if retention and late_output:

@@ -23,9 +23,10 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DataType, StructType
 
 _REDUCERS = {"sum": np.add, "min": np.minimum, "max": np.maximum}
 
@@ -186,11 +187,19 @@ def latest_per_identity(changes: DataFrame, keys: Sequence[str], start: str = "s
     left out before compacting.
     """
     live = changes.where(F.col("op") != "close")
-    value_cols = [c for c in changes.columns if c not in (*keys, start, "seq")]
-    last = F.max_by(F.struct("seq", *value_cols), "seq")
+
+    def last(column: Column, kind: DataType) -> Column:
+        # Numbers one by one, or Spark would sort the changes to aggregate them.
+        if isinstance(kind, StructType):
+            return F.struct(*[last(column[field.name], field.dataType).alias(field.name) for field in kind])
+        return F.max_by(column, "seq")
+
+    values = [field for field in changes.schema if field.name not in (*keys, start, "seq", "op")]
     return (
         live.groupBy(*keys, start)
-        .agg(last.alias("_l"))
-        .select(*keys, start, *[F.col("_l").getField(c).alias(c) for c in ["seq", *value_cols]])
-        .where(F.col("op") != "delete")
+        .agg(
+            F.max("seq").alias("seq"), F.max_by(F.col("op") == "delete", "seq").alias("_deleted"),
+            *[last(F.col(field.name), field.dataType).alias(field.name) for field in values],
+        )
+        .where(~F.col("_deleted")).drop("_deleted")
     )

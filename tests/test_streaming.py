@@ -64,6 +64,21 @@ def test_micro_batches_join_stored_sessions_together(spark, tmp_path):
     assert sorted(r.total_wins for r in rows) == [1, 4]
 
 
+def test_joined_micro_batches_keep_their_own_changes(spark, tmp_path):
+    src = str(tmp_path / "in")
+    batches = ([100, 150], [120], [110, 300], [90, 160], [140, 130])
+    for batch in batches:
+        _land(spark, src, batch)
+    found = []
+    for join_after in (1, 2, 16):
+        work = str(tmp_path / f"job{join_after}")
+        final = jobs.run_compact_session_stream(spark, src, work, SMALL, retention=False, join_after=join_after, every_change=join_after > 1)
+        totals = jobs.compact_changelog_rows(jobs.read_changelog(spark, f"{work}/changelog")).collect()
+        found.append((sorted(map(str, totals)), sorted(map(str, final.collect()))))
+    assert found[1:] == found[:1] * 2
+    assert (2, "delete", 120) in _changes(spark, work) and (4, "delete", 150) in _changes(spark, work)
+
+
 @pytest.mark.parametrize("late_parts", [0, 1_000])
 def test_sessions_of_many_keys_need_no_state_store(spark, tmp_path, monkeypatch, late_parts):
     monkeypatch.setattr(changes, "LATE_PARTS", late_parts)
