@@ -1,8 +1,8 @@
 """A changelog of sessions that a stream writes, and that is also the stream's state.
 
-Each micro-batch folds its own events into parts and appends them. Every so many micro-batches, the new parts
-are joined with the stored sessions they can touch, and what changed goes to ``seq=<last batch id>`` of the
-changelog:
+Each micro-batch appends its events, without a shuffle. Every so many micro-batches, the new events are folded
+into parts and joined with the stored sessions they can touch, and what changed goes to ``seq=<last batch id>`` of
+the changelog:
 
 - ``upsert`` for each session that got events,
 - ``delete`` for each session start that a merge retracted (an out-of-order event that extends a session
@@ -25,14 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY
-from sessionflow.operators.sessionize import Measure, largest, number_sessions
-from sessionflow.sinks.files import read_written, write_partitions, written_batches
+from sessionflow.operators.sessionize import Measure, number_sessions
+from sessionflow.sinks.files import read_written, write_partitions, write_table, written_batches
 from sessionflow.streaming.state import latest_per_identity
 from sessionflow.streaming.tables import parts_of
 
 CLOCKS = "newest long, closed_before long"
 #: The sessions that ended since a batch's earliest events are read whole. The few events that came much later
-#: than the rest don't count for that: at most this share of the batch, and about so many parts.
+#: than the rest don't count for that: at most this share of the batch, and about so many events.
 LATE_SHARES = (0.01, 0.001, 0.0001)
 LATE_PARTS = 100_000
 #: Stands for the time before the first new micro-batch.
@@ -45,17 +45,17 @@ def read_changes(spark: SparkSession, changelog_dir: str, totals: str) -> DataFr
     return read_written(spark, changelog_dir, f"op string, {keys}, start long, end long, {totals}, seq long")
 
 
-def _touched(before: DataFrame, parts: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions that ``parts`` can extend or join, and others that ended lately."""
-    shares = F.percentile_approx("start", [0.0, *sorted(LATE_SHARES)], 100_000)
-    found = parts.agg(F.count("*").alias("n"), shares.alias("starts")).first()
+def _touched(before: DataFrame, events: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions that ``events`` can extend or join, and others that ended lately."""
+    shares = F.percentile_approx("t", [0.0, *sorted(LATE_SHARES)], 100_000)
+    found = events.agg(F.count("*").alias("n"), shares.alias("times")).first()
     if not found.n:
         return latest_per_identity(before.limit(0), KEY)
     late_allowed = [share for share in sorted(LATE_SHARES) if share * found.n <= LATE_PARTS]
-    since = found.starts[len(late_allowed)]
+    since = found.times[len(late_allowed)]
     # A session's end never moves back, so the newest of its changes passes these filters if any does.
     recent = latest_per_identity(before.where(F.col("end") >= since - gap), KEY)
-    late = parts.where(F.col("start") < since).groupBy(*KEY).agg((F.min("start") - gap).alias("_from"))
+    late = events.where(F.col("t") < since).groupBy(*KEY).agg((F.min("t") - gap).alias("_from"))
     older = before.join(F.broadcast(late), KEY).where(F.col("end") >= F.col("_from")).drop("_from")
     return recent.unionByName(latest_per_identity(older, KEY).where(F.col("end") < since - gap))
 
@@ -133,14 +133,13 @@ class SessionChangelog:
 
     def append(self, events: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's ``events``: the key fields, ``t`` (a long in the unit of ``gap``) and what is measured."""
-        clock = [] if self.retention is None else [largest("seen", F.col("seen"))]
-        parts_of(events, self.gap, [*self.measures, *clock]).write.mode("overwrite").parquet(f"{self.path}-parts/batch={batch_id}")
+        events.write.mode("overwrite").parquet(f"{self.path}-events/batch={batch_id}")
         if (batch_id + 1) % self.join_after == 0:
             self._join(events.sparkSession, batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """Join the micro-batches that have not been joined yet. Later ones can follow."""
-        last = max(written_batches(spark, f"{self.path}-parts"), default=-1)
+        last = max(written_batches(spark, f"{self.path}-events"), default=-1)
         if last > max(self._joined(spark), default=-1):
             self._join(spark, last)
 
@@ -150,14 +149,14 @@ class SessionChangelog:
 
     def _join(self, spark: SparkSession, last: int) -> None:
         joined = max((seq for seq in self._joined(spark) if seq < last), default=-1)
-        keys = ", ".join(f"{name} string" for name in KEY)
-        folders = [f"{self.path}-parts/batch={batch}" for batch in written_batches(spark, f"{self.path}-parts") if joined < batch <= last]
-        schema = f"{keys}, start long, end long, {self.totals}, seen long, batch int"
-        parts = spark.read.option("basePath", f"{self.path}-parts").schema(schema).parquet(*folders)
+        folders = [f"{self.path}-events/batch={batch}" for batch in written_batches(spark, f"{self.path}-events") if joined < batch <= last]
+        events = spark.read.option("basePath", f"{self.path}-events").parquet(*folders)
+        parts = parts_of(events, self.gap, self.measures)
         before = read_changes(spark, self.path, self.totals).where((F.col("seq") <= joined) & (F.col("op") != "close"))
         if self.retention is None:
-            stored = parts.limit(0) if joined < 0 else _touched(before, parts, self.gap)
+            stored = parts.limit(0) if joined < 0 else _touched(before, events, self.gap)
             if self.every_change:
+                parts = write_table(parts_of(events, self.gap, self.measures, [*KEY, "batch"]), f"{self.path}-parts/seq={last}", mode="overwrite")
                 write_partitions(_changes_of_each(parts, stored, self.gap, self.measures), self.path, ["seq"])
                 spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}-joined/seq={last}")
             else:
@@ -166,8 +165,8 @@ class SessionChangelog:
             return
 
         clock = spark.read.schema(CLOCKS).parquet(f"{self.path}-clocks/seq={joined}").first() if joined >= 0 else None
-        found = parts.agg(
-            F.min("start").alias("start"), F.max("seen").alias("newest"), F.max(F.when(F.col("batch") < last, F.col("seen"))).alias("earlier")
+        found = events.agg(
+            F.min("t").alias("start"), F.max("seen").alias("newest"), F.max(F.when(F.col("batch") < last, F.col("seen"))).alias("earlier")
         ).first()
         earlier = _largest(found.earlier, clock and clock.newest)
         line = None if earlier is None else earlier - self.retention - 2 * self.gap

@@ -111,8 +111,8 @@ def _write_compact_changes(flat: DataFrame, settings: SessionSettings, changelog
         if changelog.retention is not None:
             accepted = accepted.where(~late_arrivals(settings.retention_ms))
         # An event dated ahead of its arrival counts from its arrival, or it would close sessions that still get rows.
-        events = with_event_millis(accepted).withColumn("seen", event_millis(F.least("ts", "arrived_at")))
-        changelog.append(events, batch_id)
+        seen = event_millis(F.least("ts", "arrived_at")).alias("seen")
+        changelog.append(with_event_millis(accepted).select(*KEY, "t", "amount", seen), batch_id)
 
     return start(flat, step, f"{work_dir}/checkpoint/sessions")
 

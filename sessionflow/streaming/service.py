@@ -51,7 +51,7 @@ def _step(registry: DataFrame, key_schema: tuple[int, str], value_schema: tuple[
         spark = batch.sparkSession
         land(topic.decode_topic(batch, registry), batch_id)
         accepted = spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/decoded/batch={batch_id}")
-        events = with_event_millis(accepted.where(F.col("amount") > 0))
+        events = with_event_millis(accepted.where(F.col("amount") > 0)).select(*KEY, "t", "amount")
         compact_changelog(work_dir, settings).append(events, batch_id)
         changes = read_changelog(spark, f"{work_dir}/changelog").where(F.col("seq") == batch_id)
         change_records(changes, key_schema, value_schema).drop("seq").write.mode("overwrite").parquet(

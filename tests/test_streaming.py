@@ -64,6 +64,14 @@ def test_micro_batches_join_stored_sessions_together(spark, tmp_path):
     assert sorted(r.total_wins for r in rows) == [1, 4]
 
 
+def test_micro_batches_store_events_until_they_are_joined(spark, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "job")
+    _land(spark, src, [100, 101, 102])
+    [row] = jobs.run_compact_session_stream(spark, src, work, SMALL, join_after=2).collect()
+    assert row.total_wins == 3
+    assert spark.read.parquet(f"{work}/changelog-events/batch=0").count() == 3
+
+
 def test_joined_micro_batches_keep_their_own_changes(spark, tmp_path):
     src = str(tmp_path / "in")
     batches = ([100, 150], [120], [110, 300], [90, 160], [140, 130])
