session_win_streaks: join runs of wins by the hour, not by the minute

Symptom: Events are shuffled once to find the runs in every minute of a key, and then nearly as many rows again to join those runs into sessions.
Evidence: On ten times sf0.1: 152.6 MB shuffled, 44 s of JVM CPU, and up to 380 MB of memory in a task. Most minutes of a key hold a single event, so folding by the minute hardly saved rows.
Fix: Runs are found in every hour of a key, so the second shuffle has one row per key and hour.
Effect: at 1 GB of input CPU 426 -> 348 s, shuffle 1.74 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 584 -> 341 MB; at 6 GB of input CPU 1512 -> 1104 s, shuffle 11.37 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 626 -> 537 MB; with hot keys, at 1 GB of input CPU 508 -> 332 s, shuffle 1.74 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 584 -> 341 MB.

@@ -11,6 +11,7 @@ from sessionflow.functions.times import millis_to_timestamp
 from sessionflow.operators.sessionize import merge_intervals, number_sessions
 
 MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 #: Events are dealt to tasks of about so many, so that what a task sorts doesn't grow with the table.
 TASK_ROWS = 500_000
@@ -24,35 +25,35 @@ def session_streaks(events: DataFrame, keys: Sequence[str], time: str, gap: int,
     """The longest runs of events with and without ``won`` in every session of ``keys``.
 
     ``time`` is in epoch ms and ``order`` puts the events of a key in order. Events are only sorted within
-    one minute of a key. What leaves a minute is its first and last run and its longest ones, so a key that
-    holds much of the data has at most two rows a minute in the step that joins runs across minutes.
+    one hour of a key. What leaves an hour is one row with its first and last run and its longest ones, so few rows
+    are shuffled again, and a key that holds much of the data has few in the step that joins runs across hours.
 
     Returns ``keys``, ``start``, ``end``, ``longest_streak`` and ``longest_other_streak`` (0 if there is none).
     """
-    columns = dict.fromkeys([*keys, time, *order, "_won", "_minute"])
-    events = events.withColumns({"_won": won, "_minute": _whole(F.col(time), min(gap, MINUTE_MS))}).select(*columns)
+    columns = dict.fromkeys([*keys, time, *order, "_won", "_hour"])
+    events = events.withColumns({"_won": won, "_hour": _whole(F.col(time), min(gap, HOUR_MS))}).select(*columns)
     tasks = max(events.count() // TASK_ROWS + 1, events.sparkSession.sparkContext.defaultParallelism)
-    minute = Window.partitionBy(*keys, "_minute").orderBy(*order)
-    changed = F.coalesce(F.col("_won") != F.lag("_won").over(minute), F.lit(False))
+    hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
+    changed = F.coalesce(F.col("_won") != F.lag("_won").over(hour), F.lit(False))
     runs = (
-        events.repartition(tasks, *keys, "_minute")
+        events.repartition(tasks, *keys, "_hour")
         .withColumn("_changed", changed.cast("int"))
-        .withColumn("_run", F.sum("_changed").over(minute.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_minute", "_run")
+        .withColumn("_run", F.sum("_changed").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_hour", "_run")
         .agg(F.first("_won").alias("_won"), F.count("*").alias("_length"), F.min(time).alias("start"), F.max(time).alias("end"))
     )
     run = F.struct("_run", "_won", "_length")
-    minutes = runs.groupBy(*keys, "_minute").agg(
+    hours = runs.groupBy(*keys, "_hour").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min(run).alias("_first"), F.max(run).alias("_last"),
         F.max(F.when(F.col("_won"), F.col("_length"))).alias("_best"),
         F.max(F.when(~F.col("_won"), F.col("_length"))).alias("_best_other"),
     )
-    # A run can only go on from the last run of one minute to the first of the next.
+    # A run can only go on from the last run of one hour to the first of the next.
     outer = F.array_distinct(F.array("_first", "_last"))
-    session = Window.partitionBy(*keys, "_session").orderBy("_minute", "_piece._run")
+    session = Window.partitionBy(*keys, "_session").orderBy("_hour", "_piece._run")
     opens = (F.col("_piece._run") > 0) | (F.col("_piece._won") != F.lag("_piece._won").over(session))
     joined = (
-        number_sessions(minutes.repartition(tasks, *keys), keys, "start", "end", gap).withColumn("_piece", F.explode(outer))
+        number_sessions(hours.repartition(tasks, *keys), keys, "start", "end", gap).withColumn("_piece", F.explode(outer))
         .withColumn("_opens", F.coalesce(opens, F.lit(False)).cast("int"))
         .withColumn("_streak", F.sum("_opens").over(session.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_session", "_streak").agg(

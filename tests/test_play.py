@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sessionflow.operators import play
 from sessionflow.operators.play import DAY_MS, peak_players, session_streaks
+from sessionflow.operators.sessionize import number_sessions
 
 
-def test_streaks_go_on_across_minutes_but_not_sessions(spark):
+def test_streaks_go_on_across_slices_but_not_sessions(spark):
     draw = random.Random(1)
     gap, rows = 200_000, []
     for key in ("hot", "a", "b"):
@@ -33,6 +34,16 @@ def test_streaks_go_on_across_minutes_but_not_sessions(spark):
     assert found == expected and len(expected) > 10
 
 
+def test_streaks_are_joined_from_one_row_per_key_and_hour(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(play, "number_sessions", lambda parts, *args: joined.append(parts.count()) or number_sessions(parts, *args))
+    # Two events a minute for five hours, of a key and without one: 70 minutes of wins, then 30 without, and so on.
+    minutes = spark.range(300).selectExpr("explode(array('a', null)) key", "id * 60000 t", "id % 100 < 70 won")
+    streaks = session_streaks(minutes.unionAll(minutes), ["key"], "t", 70_000_000, ["t"], F.col("won"))
+    assert sorted(map(tuple, streaks.collect()), key=str) == [("a", 0, 299 * 60_000, 140, 60), (None, 0, 299 * 60_000, 140, 60)]
+    assert joined == [2 * 5]
+
+
 def test_tasks_of_streaks_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(play, "TASK_ROWS", 50)
     events = spark.range(5_000).selectExpr("cast(id % 500 as string) key", "id * 1000 t", "id % 3 = 0 won")
