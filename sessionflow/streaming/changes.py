@@ -19,9 +19,9 @@ overwrites its own folders, so the table is exactly-once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.keys import KEY
@@ -126,6 +126,8 @@ class SessionChangelog:
     retention: int | None = None
     join_after: int = 1
     every_change: bool = False
+    #: Earliest ``t`` and largest ``seen`` of the micro-batches appended here and not joined yet.
+    spans: dict[int, tuple[int | None, int | None]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.every_change and self.retention is not None:
@@ -133,7 +135,13 @@ class SessionChangelog:
 
     def append(self, events: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's ``events``: the key fields, ``t`` (a long in the unit of ``gap``) and what is measured."""
-        events.write.mode("overwrite").parquet(f"{self.path}-events/batch={batch_id}")
+        folder = f"{self.path}-events/batch={batch_id}"
+        if self.retention is None:
+            events.write.mode("overwrite").parquet(folder)
+        else:
+            span = Observation()
+            events.observe(span, F.min("t").alias("start"), F.max("seen").alias("newest")).write.mode("overwrite").parquet(folder)
+            self.spans[batch_id] = span.get["start"], span.get["newest"]
         if (batch_id + 1) % self.join_after == 0:
             self._join(events.sparkSession, batch_id)
 
@@ -147,9 +155,18 @@ class SessionChangelog:
         """The last batches of those joined together."""
         return written_batches(spark, f"{self.path}-joined" if self.every_change else self.path, "seq")
 
+    def _take_spans(self, events: DataFrame, batches: Sequence[int]) -> dict[int, tuple[int | None, int | None]]:
+        """The spans of ``batches``. Only for those that an earlier run appended, ``events`` are read."""
+        spans = {batch: self.spans.pop(batch) for batch in batches if batch in self.spans}
+        if others := [batch for batch in batches if batch not in spans]:
+            found = events.where(F.col("batch").isin(others)).groupBy("batch").agg(F.min("t"), F.max("seen"))
+            spans |= {batch: (start, newest) for batch, start, newest in found.collect()}
+        return spans
+
     def _join(self, spark: SparkSession, last: int) -> None:
         joined = max((seq for seq in self._joined(spark) if seq < last), default=-1)
-        folders = [f"{self.path}-events/batch={batch}" for batch in written_batches(spark, f"{self.path}-events") if joined < batch <= last]
+        batches = [batch for batch in written_batches(spark, f"{self.path}-events") if joined < batch <= last]
+        folders = [f"{self.path}-events/batch={batch}" for batch in batches]
         events = spark.read.option("basePath", f"{self.path}-events").parquet(*folders)
         parts = parts_of(events, self.gap, self.measures)
         before = read_changes(spark, self.path, self.totals).where((F.col("seq") <= joined) & (F.col("op") != "close"))
@@ -165,15 +182,15 @@ class SessionChangelog:
             return
 
         clock = spark.read.schema(CLOCKS).parquet(f"{self.path}-clocks/seq={joined}").first() if joined >= 0 else None
-        found = events.agg(
-            F.min("t").alias("start"), F.max("seen").alias("newest"), F.max(F.when(F.col("batch") < last, F.col("seen"))).alias("earlier")
-        ).first()
-        earlier = _largest(found.earlier, clock and clock.newest)
+        spans = self._take_spans(events, batches)
+        first = min((start for start, _ in spans.values() if start is not None), default=None)
+        newest = _largest(*(seen for _, seen in spans.values()), clock and clock.newest)
+        earlier = _largest(*(seen for batch, (_, seen) in spans.items() if batch < last), clock and clock.newest)
         line = None if earlier is None else earlier - self.retention - 2 * self.gap
         closed_before = clock and clock.closed_before
         if closed_before is not None:
             # Sessions closed before are read only if events came out of the order of arrival and can touch them.
-            since = closed_before if found.start is None else min(closed_before, found.start - self.gap)
+            since = closed_before if first is None else min(closed_before, first - self.gap)
             before = before.where(F.col("end") >= since)
         closed = F.lit(False) if line is None else F.col("end") < line
         if closed_before is not None:
@@ -181,7 +198,7 @@ class SessionChangelog:
         stored = parts.limit(0) if joined < 0 else latest_per_identity(before, KEY)
         changes = _changes(parts, stored, self.gap, self.measures, closed)
         spark.range(1).coalesce(1).select(
-            F.lit(_largest(found.newest, clock and clock.newest)).cast("long").alias("newest"),
+            F.lit(newest).cast("long").alias("newest"),
             F.lit(_largest(line, closed_before)).cast("long").alias("closed_before"),
         ).write.mode("overwrite").parquet(f"{self.path}-clocks/seq={last}")
         changes.write.mode("overwrite").parquet(f"{self.path}/seq={last}")

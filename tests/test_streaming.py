@@ -72,6 +72,33 @@ def test_micro_batches_store_events_until_they_are_joined(spark, tmp_path):
     assert spark.read.parquet(f"{work}/changelog-events/batch=0").count() == 3
 
 
+def test_events_are_not_read_back_to_learn_their_times(spark, tmp_path):
+    batches = [[(100, 100), (105, 106), (105, 106)], [], [(90, 119), (300, 290)], [(400, 401)]]
+
+    def append(changelog, batch_id):
+        rows = [("s", "007", "g", t * 1000, 1.0, seen * 1000) for t, seen in batches[batch_id]]
+        changelog.append(spark.createDataFrame(rows, "sid string, userId string, gameId string, t long, amount double, seen long"), batch_id)
+
+    def written(work):
+        clocks = spark.read.parquet(f"{work}/changelog-clocks").select("newest", "closed_before").collect()
+        changed = jobs.read_changelog(spark, f"{work}/changelog").select("seq", "op", "start").collect()
+        return sorted(changed), clocks
+
+    once, again = str(tmp_path / "once"), str(tmp_path / "again")
+    changelog = jobs.compact_changelog(once, SMALL, retention=True, join_after=8)
+    for batch_id in range(4):
+        append(changelog, batch_id)
+    assert changelog.spans == {0: (100_000, 106_000), 1: (None, None), 2: (90_000, 290_000), 3: (400_000, 401_000)}
+    changelog.finish(spark)
+    assert changelog.spans == {}
+    # A run that was stopped before it joined its micro-batches leaves them to the next one.
+    for batch_id in range(4):
+        append(changelog := jobs.compact_changelog(again, SMALL, retention=True, join_after=8), batch_id)
+    changelog.finish(spark)
+    assert written(again) == written(once) == (
+        [(3, "close", 90_000), (3, "upsert", 90_000), (3, "upsert", 300_000), (3, "upsert", 400_000)], [(401_000, 240_000)])
+
+
 def test_joined_micro_batches_keep_their_own_changes(spark, tmp_path):
     src = str(tmp_path / "in")
     batches = ([100, 150], [120], [110, 300], [90, 160], [140, 130])
